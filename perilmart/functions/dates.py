@@ -51,7 +51,8 @@ def weekday(d: Column) -> Column:
 
 def season(d: Column, june_is_summer: bool = False) -> Column:
     names = SEASONS_CLEAN if june_is_summer else SEASONS_COMPAT
-    return F.element_at(F.array(*[F.lit(s) for s in names]), F.month(d))
+    # element_at with a null index does not give null here, so guard the date.
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(s) for s in names]), F.month(d)))
 
 
 def date_attributes(d: Column, june_is_summer: bool = False) -> dict[str, Column]:
