@@ -5,7 +5,8 @@ scaled numerics plus 1 for each nominal that differs (null differs from every
 value). Centroids are numeric means and nominal modes of their members.
 
 Each round is one distributed job: rows are assigned to their nearest
-centroid by a generated Column expression (the k centroids are literals), and
+centroid in Arrow batches (a numpy distance matrix per batch; the k
+centroids travel with the function), and
 a two-step aggregate returns per cluster the member count, numeric means,
 nominal modes and a membership fingerprint. Only those k rows of statistics
 reach the driver. The prepared rows are checkpointed once, so every round
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import NUMERIC
@@ -41,45 +44,64 @@ class ClusterModel:
     nominal: tuple[str, ...]
     converged: bool = True
 
-    def distances(self) -> list[Column]:
-        return [distance_to(c, self.nominal) for c in self.centroids]
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster`` (nearest centroid, ties to the lowest id) and
         ``distance`` to every row."""
         return assign(rows, self.centroids, self.nominal)
 
 
-def distance_to(c: Centroid, nominal: tuple[str, ...]) -> Column:
-    """Mixed squared distance of the current row to one centroid."""
-    terms: list[Column] = []
-    for name in NUMERIC:
-        value = c.numeric.get(name)
-        x = F.col(name)
-        if value is None:
-            terms.append(F.when(x.isNull(), F.lit(0.0)).otherwise(F.lit(1.0)))
-        else:
-            diff = x - F.lit(float(value))
-            terms.append(F.coalesce(diff * diff, F.lit(1.0)))
-    for name in nominal:
-        value = c.nominal.get(name)
-        if value is None:
-            terms.append(F.lit(1.0))
-        else:
-            terms.append(F.when(F.col(name) == F.lit(value), F.lit(0.0)).otherwise(F.lit(1.0)))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def _centroid_arrays(centroids: list[Centroid], nominal: tuple[str, ...]):
+    numeric = np.array(
+        [[np.nan if c.numeric.get(n) is None else float(c.numeric[n]) for n in NUMERIC] for c in centroids],
+        dtype="float64",
+    )
+    labels = np.array([[c.nominal.get(n) for n in nominal] for c in centroids], dtype=object)
+    return numeric, labels
+
+
+def nearest(x: np.ndarray, labels: np.ndarray, cx: np.ndarray, clabels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centroid (ties to the lowest index) and its distance for a batch.
+
+    ``x`` holds scaled numerics (NaN for null), ``labels`` nominal values
+    (None for null); ``cx`` and ``clabels`` the same for the centroids. A
+    numeric pair with one side missing counts 1 (the range of a scaled
+    attribute), both missing 0; a nominal counts 1 unless both are equal and
+    present.
+    """
+    diff = x[:, None, :] - cx[None, :, :]
+    sq = diff * diff
+    x_missing = np.isnan(x)[:, None, :]
+    c_missing = np.isnan(cx)[None, :, :]
+    sq = np.where(x_missing | c_missing, np.where(x_missing & c_missing, 0.0, 1.0), sq)
+    dist = sq.sum(axis=2)
+    if labels.shape[1]:
+        present = pd.notna(labels)
+        same = (labels[:, None, :] == clabels[None, :, :]) & present[:, None, :]
+        dist = dist + (~same).sum(axis=2)
+    best = np.argmin(dist, axis=1)
+    return best.astype("int32"), dist[np.arange(len(best)), best]
 
 
 def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...]) -> DataFrame:
-    candidates = F.array(
-        *[F.struct(distance_to(c, nominal).alias("d"), F.lit(i).alias("c")) for i, c in enumerate(centroids)]
-    )
-    nearest = F.array_min(candidates)
-    return rows.withColumn("_nearest", nearest).select(
-        "*", F.col("_nearest.c").alias("cluster"), F.col("_nearest.d").alias("distance")
+    """Add ``cluster`` and ``distance`` with a vectorised (Arrow-batched)
+    pandas UDF: each batch computes its n-by-k distance matrix in numpy. The
+    k centroids travel with the function; rows never leave their partition."""
+    cx, clabels = _centroid_arrays(centroids, nominal)
+    n_numeric = len(NUMERIC)
+
+    @F.pandas_udf("struct<cluster:int,distance:double>")
+    def nearest_udf(*cols: pd.Series) -> pd.DataFrame:
+        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols[:n_numeric]])
+        if len(cols) > n_numeric:
+            labels = np.column_stack([c.astype(object).where(c.notna(), None).to_numpy() for c in cols[n_numeric:]])
+        else:
+            labels = np.empty((len(x), 0), dtype=object)
+        best, dist = nearest(x, labels, cx, clabels)
+        return pd.DataFrame({"cluster": best, "distance": dist})
+
+    out = nearest_udf(*[F.col(c) for c in (*NUMERIC, *nominal)])
+    return rows.withColumn("_nearest", out).select(
+        "*", F.col("_nearest.cluster").alias("cluster"), F.col("_nearest.distance").alias("distance")
     ).drop("_nearest")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.keys import spread
 from ..session import shared_dir
 from ..sources.tables import Mart, load_mart
 from .features import NOMINAL, NUMERIC, Preparation, denormalize, feature_table, learn_preparation, mining_rows
@@ -61,7 +62,7 @@ def clustering_run(
     if key not in _RUNS:
         shared_dir(spark)
         prep, both, nominal = prepare_rows(load_mart(spark, root), with_summary)
-        prepared = both.checkpoint(eager=True)
+        prepared = spread(both).checkpoint(eager=True)
         model = fit(prepared, k=k, seed=seed, max_iter=max_iter, nominal=nominal)
         _RUNS[key] = ClusteringRun(prep, prepared, model, nominal)
     return _RUNS[key]
@@ -242,3 +243,24 @@ def contrast_outlier_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 def contextual_outliers(spark: SparkSession, root: str) -> DataFrame:
     return contextual_outliers_frame(load_mart(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables, used by the tests.
+
+FEATURE_TABLE_SQL = """
+SELECT f.event_key, f.fatalities, f.injured, f.evacuated,
+       c.estimated_total_cost, c.normalized_total_cost, c.federal_payments, c.provincial_payments, c.insurance_payments,
+       s.day AS start_day, s.week AS start_week, s.month AS start_month, s.year AS start_year,
+       s.weekend AS start_weekend, s.season_canada AS start_season_canada,
+       e.day AS end_day, e.week AS end_week, e.month AS end_month, e.year AS end_year,
+       e.weekend AS end_weekend, e.season_canada AS end_season_canada,
+       d.disaster_type, d.disaster_subgroup, d.disaster_group, d.disaster_category, d.magnitude, d.utility_people_affected,
+       l.city, l.province, l.country, l.canada, m.summary
+FROM fact_event f
+JOIN dim_date s ON f.start_date_key = s.date_key
+JOIN dim_date e ON f.end_date_key = e.date_key
+JOIN dim_costs c ON f.cost_key = c.costs_key
+JOIN dim_disaster d ON f.disaster_key = d.disaster_key
+JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_summary m ON f.summary_key = m.summary_key
+"""

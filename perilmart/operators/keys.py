@@ -90,3 +90,14 @@ def lookup_lowest_key(
         term = left.eqNullSafe(right) if null_safe else left == right
         cond = term if cond is None else cond & term
     return rows.join(reduced, cond, "left").drop(*aliases.values())
+
+
+def spread(df: DataFrame, spark=None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when it has
+    fewer partitions (a small input file is one row group, hence one task);
+    inputs that are already wide are left as they are."""
+    session = spark or df.sparkSession
+    parallelism = session.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

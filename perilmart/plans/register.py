@@ -266,3 +266,48 @@ def leading_keywords_job(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_provincial_payments_job(spark: SparkSession, root: str) -> DataFrame:
     return merged_provincial_payments(read_typed_register(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables, used by the tests.
+
+_SPACE = r"[\s\x{00A0}\x{0085}\x{000B}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_TRIMMED = "regexp_replace(COLUMN, '^" + _SPACE + "+|" + _SPACE + "+$', '', 'g')"
+_DATE_CELL = (
+    "CASE WHEN regexp_full_match(" + _TRIMMED + ", '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') "
+    "THEN CAST(try_strptime(substr(" + _TRIMMED + ", 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+_CLEAN_ROWS = (
+    "NOT (" + " AND ".join(f"{c} IS NULL" for c in S.REGISTER_DATA_COLUMNS) + ") "
+    "AND NOT coalesce(starts_with(event_category, 'Note:'), false)"
+)
+_TYPED_DATES = (
+    "SELECT source_row_id, event_type, received_at, "
+    + _DATE_CELL.replace("COLUMN", "start_date")
+    + " AS start_date, "
+    + _DATE_CELL.replace("COLUMN", "end_date")
+    + " AS end_date FROM event_register WHERE "
+    + _CLEAN_ROWS
+)
+
+LATE_REPORTS_SQL = f"""
+SELECT source_row_id, coalesce(end_date, start_date) AS event_date, received_at,
+       CAST(date_diff('day', coalesce(end_date, start_date), CAST(received_at AS DATE)) AS INTEGER) AS days_late
+FROM ({_TYPED_DATES})
+WHERE coalesce(end_date, start_date) IS NOT NULL
+  AND received_at > CAST(coalesce(end_date, start_date) + INTERVAL 365 DAY AS TIMESTAMP)
+"""
+
+EVENT_DURATION_BY_TYPE_SQL = f"""
+SELECT event_type, COUNT(*) AS events, AVG(date_diff('day', start_date, end_date)) AS avg_days,
+       CAST(MAX(date_diff('day', start_date, end_date)) AS INTEGER) AS max_days
+FROM ({_TYPED_DATES})
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+GROUP BY event_type
+"""
+
+MERGED_PROVINCIAL_PAYMENTS_SQL = """
+SELECT source_row_id,
+       CAST(coalesce(provincial_dfaa_payments + provincial_department_payments,
+                     provincial_dfaa_payments, provincial_department_payments) AS DECIMAL(19,2)) AS provincial_payments
+FROM event_register
+"""

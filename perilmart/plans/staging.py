@@ -28,7 +28,7 @@ from ..functions.keywords import longest_keywords, strip_apostrophes
 from ..functions.money import add_present
 from ..functions.places import alias_rules, parse_place_compat
 from ..operators.audit import foreign_key_violations, primary_key_violations
-from ..operators.keys import dense_keys, first_appearance, lookup_lowest_key
+from ..operators.keys import dense_keys, first_appearance, lookup_lowest_key, spread
 from ..session import job_dir, shared_dir
 from ..sources.tables import Mart, load_mart, province_aliases
 from .register import split_register, type_register
@@ -285,7 +285,7 @@ def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int
     shared_dir(spark)
     log_path = os.path.join(out_dir, "_load_log")
     prepared, quarantine, _ = _prepared_from_register(spark, root)
-    prepared = prepared.checkpoint(eager=True)
+    prepared = spread(prepared).checkpoint(eager=True)
     spark.createDataFrame([("started",)], "status string").withColumn(
         "at", F.current_timestamp()
     ).write.mode("append").parquet(log_path)
@@ -357,7 +357,7 @@ def build_dim_costs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    prepared = _prepared(spark, root).checkpoint(eager=True)
+    prepared = spread(_prepared(spark, root)).checkpoint(eager=True)
     return build_fact(prepared, build_dimensions(spark, prepared))
 
 
@@ -411,3 +411,133 @@ def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     mart = load_mart(spark, root)
     return foreign_key_violations(mart.fact, mart.dimensions())
+
+
+def _next_keys(members: DataFrame, existing: DataFrame, key: str, ordinal: str = "source_row_id") -> DataFrame:
+    """Key new members after the largest existing key, in order of first appearance."""
+    top = existing.agg(F.max(key)).first()[0]
+    start = -1 if top is None else int(top)
+    keyed = dense_keys(members, ordinal, "_new")
+    return keyed.withColumn(key, (F.col("_new") + F.lit(start + 1)).cast("long")).drop("_new")
+
+
+def _unseen(candidates: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
+    """Candidate tuples absent from ``existing`` (null equal to null)."""
+    cond = None
+    known = existing.select(*[F.col(c).alias(f"_old_{c}") for c in columns]).distinct()
+    for c in columns:
+        term = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        cond = term if cond is None else cond & term
+    return candidates.join(known, cond, "left_anti")
+
+
+def append_batch(spark: SparkSession, mart: Mart, prepared: DataFrame) -> dict[str, DataFrame]:
+    """New dimension members and facts for a later register batch.
+
+    Members already in the mart are reused; new ones get keys after the
+    largest key in use, in order of first appearance in the batch. Facts
+    resolve their keys against the existing plus the new members with the
+    same first-match rules as a full load. Returns the rows to append.
+    """
+    date_tuple = list(S.DATE_ATTRIBUTES)
+    stacked = prepared.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("source_row_id").alias("ord"), F.col("start_date").alias("d")),
+                F.struct((F.col("source_row_id") + F.lit(ROLE_SHIFT)).alias("ord"), F.col("end_date").alias("d")),
+            )
+        )
+    )
+    dates = stacked.groupBy("d").agg(F.min("ord").alias("ord"))
+    date_rows = dates.select("ord", *[v.alias(k) for k, v in date_attributes(F.col("d")).items()])
+    new_dates = _unseen(first_appearance(date_rows, date_tuple, "ord"), mart.date, date_tuple)
+    new = {
+        "date": _next_keys(new_dates, mart.date, "date_key", "ord").select("date_key", *date_tuple),
+        "location": _next_keys(
+            _unseen(first_appearance(prepared, LOCATION_TUPLE, "source_row_id"), mart.location, LOCATION_TUPLE),
+            mart.location,
+            "location_key",
+        ).select("location_key", *LOCATION_TUPLE),
+        "disaster": _next_keys(
+            _unseen(first_appearance(prepared, DISASTER_TUPLE, "source_row_id"), mart.disaster, DISASTER_TUPLE),
+            mart.disaster,
+            "disaster_key",
+        ).select("disaster_key", *DISASTER_TUPLE),
+        "costs": _next_keys(
+            _unseen(first_appearance(prepared, S.COST_COLUMNS, "source_row_id"), mart.costs, S.COST_COLUMNS),
+            mart.costs,
+            "costs_key",
+        ).select("costs_key", *S.COST_COLUMNS),
+        "summary": _next_keys(
+            prepared.select("source_row_id", "summary", "keyword1", "keyword2", "keyword3"), mart.summary, "summary_key"
+        ).select("summary_key", "summary", "keyword1", "keyword2", "keyword3"),
+    }
+    combined = {
+        "date": mart.date.unionByName(new["date"]),
+        "location": mart.location.unionByName(new["location"]),
+        "disaster": mart.disaster.unionByName(new["disaster"]),
+        "summary": mart.summary.unionByName(new["summary"]),
+        "costs": mart.costs.unionByName(new["costs"]),
+    }
+    new["fact"] = build_fact(prepared, combined)
+    return new
+
+
+def append_register_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Append the register of ``root`` to the mart of ``root`` as a later batch.
+
+    The appended members and facts are written with append mode to a new
+    folder under the shared folder (the source warehouse is read-only here);
+    returns per table the rows before, the rows appended and the rows after.
+    """
+    shared_dir(spark)
+    mart = load_mart(spark, root)
+    prepared = spread(_prepared(spark, root)).checkpoint(eager=True)
+    new = append_batch(spark, mart, prepared)
+    out_dir = job_dir(spark, "append")
+    existing = {"date": mart.date, "location": mart.location, "disaster": mart.disaster,
+                "summary": mart.summary, "costs": mart.costs, "fact": mart.fact}
+    counts = []
+    for name in ("date", "location", "disaster", "summary", "costs", "fact"):
+        path = os.path.join(out_dir, name)
+        new[name].write.mode("append").parquet(path)
+        appended = spark.read.parquet(path).count()
+        before = existing[name].count()
+        counts.append((name, before, appended, before + appended))
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_appended long, rows_after long")
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables, used by the tests.
+
+_DIMENSION_KEYS = {
+    "dim_date": "date_key",
+    "dim_location": "location_key",
+    "dim_disaster": "disaster_key",
+    "dim_summary": "summary_key",
+    "dim_costs": "costs_key",
+    "dim_population": "pop_stats_key",
+    "dim_weather": "weather_key",
+}
+
+AUDIT_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, COUNT(*) AS rows "
+    f"FROM {t} GROUP BY {k} HAVING {k} IS NULL OR COUNT(*) > 1"
+    for t, k in _DIMENSION_KEYS.items()
+)
+
+_FOREIGN_KEYS = {
+    "start_date_key": ("dim_date", "date_key"),
+    "end_date_key": ("dim_date", "date_key"),
+    "location_key": ("dim_location", "location_key"),
+    "disaster_key": ("dim_disaster", "disaster_key"),
+    "summary_key": ("dim_summary", "summary_key"),
+    "cost_key": ("dim_costs", "costs_key"),
+    "pop_stats_key": ("dim_population", "pop_stats_key"),
+    "weather_key": ("dim_weather", "weather_key"),
+}
+
+AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS key_column, f.{c} AS key_value, COUNT(*) AS fact_rows FROM fact_event f "
+    f"WHERE f.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {t} d WHERE d.{k} = f.{c}) GROUP BY f.{c}"
+    for c, (t, k) in _FOREIGN_KEYS.items()
+)
