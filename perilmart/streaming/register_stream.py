@@ -75,7 +75,7 @@ def casualty_totals_stream(
     table = os.path.join(out_dir, "totals")
 
     def build():
-        rows = register_stream(spark, source)
+        rows = type_register(register_stream(spark, source))
         clean = rows.filter(quarantine_reason(rows).isNull())
         totals = clean.groupBy(parse_place_compat(F.col("place"), rules)["province"].alias("province")).agg(
             F.count(F.lit(1)).alias("events"), F.sum("fatalities").alias("fatalities"), F.sum("injured").alias("injured")
