@@ -15,6 +15,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.keys import spread
 from ..sources.tables import load_mart
 from .features import NUMERIC, feature_table, mining_rows
 
@@ -52,7 +53,7 @@ def train(train_rows: DataFrame, seed: int = 10):
         inputCols=[f"{c}_ix" for c in NOMINAL_INPUTS] + numeric, outputCol="features", handleInvalid="keep"
     )
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=40, maxDepth=10, maxBins=64, seed=seed
+        labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, maxBins=64, seed=seed
     )
     model = Pipeline(stages=[*indexers, label, assembler, forest]).fit(filled)
     return model
@@ -85,12 +86,12 @@ def accuracy_report(train_rows: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def classify_disaster_type(spark: SparkSession, root: str) -> DataFrame:
-    rows = labelled_rows(feature_table(load_mart(spark, root)))
+    rows = spread(labelled_rows(feature_table(load_mart(spark, root))))
     train_rows, test_rows = split(rows)
     return predict(train(train_rows), test_rows)
 
 
 def disaster_type_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    rows = labelled_rows(feature_table(load_mart(spark, root)))
+    rows = spread(labelled_rows(feature_table(load_mart(spark, root))))
     train_rows, test_rows = split(rows)
     return accuracy_report(train_rows, predict(train(train_rows), test_rows))
