@@ -16,6 +16,7 @@ from ..functions.dates import date_attributes, date_cell, is_blank
 from ..functions.keywords import leading_keywords, longest_keywords
 from ..functions.money import add_present
 from ..functions.places import alias_rules, parse_place_clean, parse_place_compat, place_cell
+from ..operators.keys import spread
 from ..sources.tables import province_aliases, raw_register
 
 TYPED_COLUMNS = ["source_row_id", *S.REGISTER_DATA_COLUMNS, "received_at"]
@@ -257,7 +258,7 @@ def date_parts_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def longest_keywords_job(spark: SparkSession, root: str) -> DataFrame:
-    return keywords(read_typed_register(spark, root))
+    return keywords(type_register(spread(raw_register(spark, root))))
 
 
 def leading_keywords_job(spark: SparkSession, root: str) -> DataFrame:

@@ -259,7 +259,7 @@ class LoadResult:
 def _prepared_from_register(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
     from ..sources.tables import raw_register
 
-    typed = type_register(raw_register(spark, root))
+    typed = type_register(spread(raw_register(spark, root)))
     clean, quarantine = split_register(typed)
     rules = alias_rules(province_aliases(spark, root), later_rule_wins=True)
     return prepare(clean, rules), quarantine, rules
@@ -285,7 +285,7 @@ def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int
     shared_dir(spark)
     log_path = os.path.join(out_dir, "_load_log")
     prepared, quarantine, _ = _prepared_from_register(spark, root)
-    prepared = spread(prepared).checkpoint(eager=True)
+    prepared = prepared.checkpoint(eager=True)
     spark.createDataFrame([("started",)], "status string").withColumn(
         "at", F.current_timestamp()
     ).write.mode("append").parquet(log_path)
@@ -357,7 +357,7 @@ def build_dim_costs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    prepared = spread(_prepared(spark, root)).checkpoint(eager=True)
+    prepared = _prepared(spark, root).checkpoint(eager=True)
     return build_fact(prepared, build_dimensions(spark, prepared))
 
 
@@ -492,7 +492,7 @@ def append_register_batch(spark: SparkSession, root: str) -> DataFrame:
     """
     shared_dir(spark)
     mart = load_mart(spark, root)
-    prepared = spread(_prepared(spark, root)).checkpoint(eager=True)
+    prepared = _prepared(spark, root).checkpoint(eager=True)
     new = append_batch(spark, mart, prepared)
     out_dir = job_dir(spark, "append")
     existing = {"date": mart.date, "location": mart.location, "disaster": mart.disaster,

@@ -156,3 +156,14 @@ def test_stage_and_rerun_give_the_same_mart(spark, odd):
         a = spark.read.parquet(os.path.join(out, "once", name))
         b = spark.read.parquet(again_dir + "/" + name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_staged_mart_is_queryable_by_name(spark, odd):
+    from perilmart.sources.catalog import create_mart
+
+    out = tempfile.mkdtemp(prefix="perilmart-catalog-")
+    result = staging.stage_mart_to(spark, odd, out)
+    create_mart(spark, "staged_mart", out)
+    rows = spark.sql("SELECT COUNT(*) FROM staged_mart.fact_table f JOIN staged_mart.location l USING (location_key)")
+    assert rows.first()[0] <= result.counts["fact_table"]
+    assert spark.table("staged_mart.date").count() == result.counts["date"]
