@@ -4,7 +4,7 @@ drill-down.
 Each report takes a :class:`Mart` and parameters with the published defaults,
 and returns a lazy DataFrame. Dimension filters are applied to the dimension
 before it is joined, so they reach the Parquet scan; only the fact columns a
-report needs are read. Descending sorts of the reference place a null total
+report needs are read. Descending sorts of the original reports place a null total
 first, which is kept here (``desc_nulls_first``) because under a limit it
 changes which rows come back.
 """
