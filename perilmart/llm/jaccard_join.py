@@ -122,8 +122,22 @@ def _packed_sets(width: int):
         for batch in batches:
             sets = list(hasher.sets(batch.column(0)))
             nodes = np.array([signature(s) for s in sets], dtype=np.int64)
-            packed = pa.array([s.tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), packed], ["node", "shingles"])
+            profiles = [np.bincount(s >> np.uint64(56), minlength=256).astype(np.uint32).tobytes() for s in sets]
+            packed = [pa.array(x, pa.binary()) for x in (profiles, [s.tobytes() for s in sets])]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), *packed], ["node", "profile", "shingles"])
+
+    return run
+
+
+def _possible(percent: int):
+    """Keeps pairs whose profiles (how many shingles begin with each byte) allow
+    enough shared shingles: there are never more than the smaller counts' sum."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint32).reshape(-1, 256).astype(np.int64) for i in (2, 3))
+            most = np.minimum(x, y).sum(axis=1)
+            yield batch.select([0, 1]).filter(pa.array(100 * most >= percent * (x.sum(axis=1) + y.sum(axis=1) - most)))
 
     return run
 
@@ -142,9 +156,12 @@ def _similar(percent: int):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-    return both.mapInArrow(_similar(percent), "a long, b long")
+    def tested(pairs: DataFrame, column: str, test) -> DataFrame:
+        side = lambda name: sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"a_{column}", f"b_{column}")
+        return both.mapInArrow(test(percent), "a long, b long")
+
+    return tested(tested(pairs, "profile", _possible), "shingles", _similar)
 
 
 def similar_groups(
@@ -181,7 +198,7 @@ def similar_groups(
 
     involved = nodes.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     wanted = docs.join(involved.select(F.col("id").alias("wanted")).distinct().hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    wanted.select("text").mapInArrow(_packed_sets(width), "node long, shingles binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    wanted.select("text").mapInArrow(_packed_sets(width), "node long, profile binary, shingles binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     first = shared.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")

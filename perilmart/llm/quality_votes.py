@@ -161,7 +161,7 @@ def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     row = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
     measured = measure(row, "_text")
     model = fit(measured.drop("_row", "_text"))
-    return with_verdict(measured, model).filter("kept").select("_row.*")
+    return wording.rows_where(with_verdict(measured, model), F.col("kept")).select("_row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,18 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(whole(text), "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.filter(condition)`` for conditions on columns that are dear to compute.
+
+    Spark moves a filter below the columns it reads by writing their
+    expressions out inside it, and inside a lambda they would then run once for
+    every element. A filter never moves below a column that is not
+    deterministic, such as this row number.
+    """
+    numbered = df.withColumn("_row_number", F.monotonically_increasing_id())
+    return numbered.filter((F.col("_row_number") >= 0) & condition).drop("_row_number")
+
+
 def with_repeated_window_words(df: DataFrame, tokens: str, out: str, width: int = 3) -> DataFrame:
     """Add ``out``: words of array ``tokens`` covered by a window of ``width``
     words that the array holds more than once.
