@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 
 from perilmart.session import job_dir
 
-#: Words whose ids a task remembers (under 200 bytes each).
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a process remembers (under 200 bytes each).
+REMEMBERED_WORDS = 800_000
 TOKENIZER = "word_bpe_49k.json"
 
 
-class WordIds(dict):
-    """Ids of words as packed bytes. Keeps the first words it meets; later ones
-    last until ``forget``."""
+class WordIds:
+    """Ids of words as packed bytes, remembered for the life of the process.
+
+    The first ``REMEMBERED_WORDS`` words stay; others are coded anew in each
+    batch that has them.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -36,19 +40,19 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.passing: list[str] = []
+        self.known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        room = REMEMBERED_WORDS - len(self)
+    def packed(self, texts: list[list[str]]) -> list[bytes]:
+        new = list(set().union(*texts).difference(self.known))
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, dtype=self.kind).tobytes()
-        self.passing = new[max(room, 0) :]
+            self.known[word] = np.array(coded.ids, dtype=self.kind).tobytes()
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        while len(self.known) > REMEMBERED_WORDS:
+            self.known.popitem()
+        return ids
+
 
-    def forget(self) -> None:
-        for word in self.passing:
-            del self[word]
-        self.passing = []
+word_ids = cache(WordIds)
 
 
 def _tokenized(file: str, end_id: int):
@@ -56,23 +60,18 @@ def _tokenized(file: str, end_id: int):
     across white space, so a text's ids are those of its words in a row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(file if os.path.exists(file) else SparkFiles.get(os.path.basename(file)))
+        ids = word_ids(file if os.path.exists(file) else SparkFiles.get(os.path.basename(file)))
         end = np.array([end_id], dtype=ids.kind).tobytes()
         task, before = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                split = [(text or "").replace("\n", " ").split(" ") for text in batch.column(1).to_pylist()]
-                ids.learn(set().union(*split))
-                packed = [b"".join([ids[w] for w in words]) + end for words in split]
-                ids.forget()
+                packed = [x + end for x in ids.packed([(t or "").replace("\n", " ").split(" ") for t in batch.column(1).to_pylist()])]
                 sizes = [len(x) // ids.kind.itemsize for x in packed]
                 starts = list(accumulate(sizes, initial=before))
                 before = starts.pop()
                 columns = [pa.array([task] * len(sizes), pa.int64()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *columns, pa.array(packed, pa.large_binary()).cast(pa.binary())], ["id", "task", "before", "size", "ids"]
-                )
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(packed, pa.binary())], ["id", "task", "before", "size", "ids"])
 
     return run
 
