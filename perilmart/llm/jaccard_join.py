@@ -38,22 +38,41 @@ MAX_FREQUENT = 4_000_000
 MIN_FREQUENT = 20
 #: Shingles that one counting task takes.
 COUNTED_AT_ONCE = 2_000_000
+#: Up to so many ids go to every executor (16 bytes each); more are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingle hashes begin with each byte."""
+    return np.bincount(shingles >> np.uint64(56), minlength=256).astype(np.uint32).tobytes()
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
         for batch in batches:
-            found = [(len(s), signature(s)) for s in hasher.sets(batch.column(1))]
-            size, node = (np.array(x, dtype=np.int64) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(node)], ["id", "size", "node"])
+            found = [(len(s), int(signature(s)), _profile(s)) for s in hasher.sets(batch.column(1))]
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "node", "profile"])
 
     return run
 
 
+def _gaps(codes: np.ndarray) -> bytes:
+    gaps = np.diff(codes)
+    narrow = not len(gaps) or int(gaps.max()) < 1 << 16
+    return codes[:1].tobytes() + bytes([narrow]) + (gaps.astype(np.uint16) if narrow else gaps).tobytes()
+
+
+def _from_gaps(packed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(packed[5:], dtype=np.uint16 if packed[4] else np.uint32)
+    return np.cumsum(np.concatenate([np.frombuffer(packed[:4], dtype=np.uint32), gaps]), dtype=np.uint32)
+
+
 def _codes(width: int, groups: int):
-    """The first 32 bits of every shingle, packed by range of values."""
+    """The first 32 bits of every shingle by range of values, each range sorted
+    and packed as gaps, which mostly fit 16 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
@@ -66,7 +85,7 @@ def _codes(width: int, groups: int):
             parts = np.split(codes, np.searchsorted(codes, limits))
             full = [i for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int64()), pa.array([parts[i].tobytes() for i in full], pa.binary())], ["part", "codes"]
+                [pa.array(full, pa.int64()), pa.array([_gaps(parts[i]) for i in full], pa.binary())], ["part", "codes"]
             )
 
     return run
@@ -74,7 +93,7 @@ def _codes(width: int, groups: int):
 
 def _frequent(least: int):
     def run(table: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint32) for x in table["codes"]])
+        codes = np.concatenate([_from_gaps(x.as_py()) for x in table["codes"]])
         values, counts = np.unique(codes, return_counts=True)
         return pa.table({"codes": pa.array([values[counts >= least].tobytes()], pa.binary())})
 
@@ -122,16 +141,15 @@ def _packed_sets(width: int):
         for batch in batches:
             sets = list(hasher.sets(batch.column(0)))
             nodes = np.array([signature(s) for s in sets], dtype=np.int64)
-            profiles = [np.bincount(s >> np.uint64(56), minlength=256).astype(np.uint32).tobytes() for s in sets]
-            packed = [pa.array(x, pa.binary()) for x in (profiles, [s.tobytes() for s in sets])]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), *packed], ["node", "profile", "shingles"])
+            packed = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), packed], ["node", "shingles"])
 
     return run
 
 
 def _possible(percent: int):
-    """Keeps pairs whose profiles (how many shingles begin with each byte) allow
-    enough shared shingles: there are never more than the smaller counts' sum."""
+    """Keeps pairs whose profiles allow enough shared shingles: there are never
+    more than the smaller counts' sum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,13 +173,29 @@ def _similar(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    def tested(pairs: DataFrame, column: str, test) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"a_{column}", f"b_{column}")
-        return both.mapInArrow(test(percent), "a long, b long")
+def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    side = lambda name: values.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"a_{column}", f"b_{column}")
 
-    return tested(tested(pairs, "profile", _possible), "shingles", _similar)
+
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """The pairs of nodes that are similar, written under ``folder``.
+
+    Profiles rule out most others, so few texts are read again for their sets.
+    """
+    spark = pairs.sparkSession
+    profiles = nodes.select("node", "profile").dropDuplicates(["node"])
+    _joined(pairs, profiles, "profile").mapInArrow(_possible(percent), "a long, b long").write.parquet(f"{folder}/possible")
+    possible = spark.read.parquet(f"{folder}/possible")
+
+    involved = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(involved, "node", "left_semi").groupBy("node").agg(F.min("id").alias("wanted")).select("wanted").distinct()
+    wanted = F.broadcast(wanted) if involved.count() <= MAX_BROADCAST_IDS else wanted.hint("shuffle_hash")
+    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    texts.mapInArrow(_packed_sets(width), "node long, shingles binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    _joined(possible, sets, "shingles").mapInArrow(_similar(percent), "a long, b long").write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
 
 
 def similar_groups(
@@ -180,7 +214,7 @@ def similar_groups(
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "similar-groups")
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    docs.mapInArrow(_signatures(width), "id long, size long, node long").write.parquet(f"{folder}/nodes")
+    docs.mapInArrow(_signatures(width), "id long, size long, node long, profile binary").write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
     total = nodes.agg(F.sum("size")).first()[0] or 0
 
@@ -196,15 +230,10 @@ def similar_groups(
     index.join(ends, "key").distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    involved = nodes.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = docs.join(involved.select(F.col("id").alias("wanted")).distinct().hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    wanted.select("text").mapInArrow(_packed_sets(width), "node long, profile binary, shingles binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
     first = shared.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")
     first = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    _verified(first, sets, percent).write.parquet(f"{folder}/links/step=1")
-    grouped = components(spark.read.parquet(f"{folder}/links/step=1"))
+    links = _linked(first, nodes, docs, width, percent, f"{folder}/first")
+    grouped = components(links)
 
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
@@ -216,9 +245,9 @@ def similar_groups(
         & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
     )
     second = second.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    _verified(second, sets, percent).write.parquet(f"{folder}/links/step=2")
+    links = links.unionAll(_linked(second, nodes, docs, width, percent, f"{folder}/second"))
 
-    grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
+    grouped = components(links)
     firsts = nodes.filter("size > 0").groupBy("node").agg(F.min("id").alias("first"))
     placed = firsts.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
