@@ -52,7 +52,10 @@ class WordIds:
         return ids
 
 
-word_ids = cache(WordIds)
+@cache
+def word_ids(path: str) -> WordIds:
+    """One for all tasks that a process runs."""
+    return WordIds(path)
 
 
 def _tokenized(file: str, end_id: int):
