@@ -13,8 +13,8 @@ The join looks only at keys that two similar sets cannot avoid sharing:
 Any split into rare and frequent gives the same links, so counting may confuse
 shingles whose hashes begin with the same 32 bits.
 
-Documents with equal sets are one node. Every node is first compared with two
-members of each key it has; only members that this leaves unconnected are
+Documents with equal sets are one node. Every node is first compared with
+a few hubs of each key it has; only members that this leaves unconnected are
 compared with each other, so a large group of copies costs one comparison a
 copy. Sets are identified by 64-bit hashes.
 """
@@ -40,6 +40,8 @@ MIN_FREQUENT = 20
 COUNTED_AT_ONCE = 2_000_000
 #: Up to so many ids go to every executor (16 bytes each); more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
+#: Nodes compared with these numbers by exclusive or come in as many different orders; the first in each is a hub of its key.
+_ORDERS = tuple(int(x) for x in np.random.default_rng(11).integers(-(1 << 63), 1 << 63, 12))
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -227,17 +229,20 @@ def similar_groups(
 
     index = texts.mapInArrow(_keys(width, percent, frequent), "key long, node long, size long")
     ends = index.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    index.join(ends, "key").distinct().write.parquet(f"{folder}/shared")
+    index.join(ends.select("key"), "key").distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    first = shared.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")
+    lowest = shared.groupBy("key").agg(*(F.min(F.col("node").bitwiseXOR(x)).bitwiseXOR(x).alias(f"hub{i}") for i, x in enumerate(_ORDERS)))
+    hubs = lowest.select("key", F.array_distinct(F.array(*(f"hub{i}" for i in range(len(_ORDERS))))).alias("hubs"))
+    shared = shared.join(hubs, "key")
+    first = shared.select("node", F.explode("hubs").alias("other")).filter("node != other")
     first = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     links = _linked(first, nodes, docs, width, percent, f"{folder}/first")
     grouped = components(links)
 
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    rest = placed.join(apart.select("key"), "key").filter("node != low and node != high")
+    rest = placed.join(apart.select("key"), "key").filter(~F.array_contains("hubs", F.col("node")))
     x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component"))) for side in "ab")
     second = x.join(y, "key").filter(
         (F.col("node_a") < F.col("node_b"))
