@@ -27,7 +27,6 @@ OVERRIDES = [
     ("Quebec City", "QC"),
 ]
 
-MAX_ALIAS_RULES = 10_000
 _NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}])"
 _NOT_WORD_AFTER = r"(?![\p{L}\p{N}])"
 
@@ -38,9 +37,7 @@ def alias_rules(aliases: DataFrame, later_rule_wins: bool = True) -> dict[str, s
     Where an alias repeats, the higher ``rule_order`` wins (the historical
     behaviour); with ``later_rule_wins=False`` the first rule wins.
     """
-    rows = aliases.select("rule_order", "alias", "province").limit(MAX_ALIAS_RULES + 1).collect()
-    if len(rows) > MAX_ALIAS_RULES:
-        raise ValueError("province alias table is larger than a rule table should be")
+    rows = aliases.select("rule_order", "alias", "province").collect()
     ordered = sorted(rows, key=lambda r: r["rule_order"], reverse=not later_rule_wins)
     rules: dict[str, str] = {}
     for row in ordered:

@@ -9,7 +9,7 @@ prediction and scoring run as distributed MLlib stages.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +52,12 @@ def train(train_rows: DataFrame, seed: int = 10):
     assembler = VectorAssembler(
         inputCols=[f"{c}_ix" for c in NOMINAL_INPUTS] + numeric, outputCol="features", handleInvalid="keep"
     )
+    prepared = Pipeline(stages=[*indexers, label, assembler]).fit(filled)
+    categories = max(len(indexer.labels) for indexer in prepared.stages[: len(indexers)])
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, maxBins=64, seed=seed
+        labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, maxBins=max(64, categories + 1), seed=seed
     )
-    model = Pipeline(stages=[*indexers, label, assembler, forest]).fit(filled)
-    return model
+    return PipelineModel([*prepared.stages, forest.fit(prepared.transform(filled))])
 
 
 def predict(model, rows: DataFrame) -> DataFrame:

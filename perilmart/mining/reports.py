@@ -133,7 +133,7 @@ def contrast_frame(spark: SparkSession, profile: DataFrame) -> DataFrame:
     for n in NUMERIC:
         cv, av = target[n], overall[n]
         ratio = None if av in (None, 0) or cv is None else cv / av
-        out.append((n, "numeric", None if cv is None else repr(float(cv)), None if av is None else repr(float(av)), ratio, ratio != 1.0))
+        out.append((n, "numeric", None if cv is None else repr(float(cv)), None if av is None else repr(float(av)), ratio, cv != av))
     for n in NOMINAL:
         cv, av = target[n], overall[n]
         out.append((n, "nominal", cv, av, None, cv != av))

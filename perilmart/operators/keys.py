@@ -92,12 +92,7 @@ def lookup_lowest_key(
     return rows.join(reduced, cond, "left").drop(*aliases.values())
 
 
-def spread(df: DataFrame, spark=None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it has
-    fewer partitions (a small input file is one row group, hence one task);
-    inputs that are already wide are left as they are."""
-    session = spark or df.sparkSession
-    parallelism = session.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly over the session's shuffle partitions, so that
+    work on each row does not depend on how the input was split into files."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

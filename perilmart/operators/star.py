@@ -91,7 +91,7 @@ def hierarchy_rollup(
     finest = df.groupBy(*levels).agg(*[expr.alias(name) for name, expr in aggregates.items()])
     combine = {"sum": F.sum, "min": F.min, "max": F.max}
     rolled = finest.rollup(*levels).agg(
-        *[combine[reaggregate[name]](name).alias(name) for name in aggregates],
+        *[combine[reaggregate[name]](name).cast(finest.schema[name].dataType).alias(name) for name in aggregates],
         sum(F.grouping(c).cast("int") for c in levels).alias("_grouped"),
     )
     return rolled.select(
@@ -112,7 +112,7 @@ def cross_tab(
     finest = df.groupBy(rows, columns).agg(*[expr.alias(name) for name, expr in aggregates.items()])
     combine = {"sum": F.sum, "min": F.min, "max": F.max}
     return finest.cube(rows, columns).agg(
-        *[combine[reaggregate[name]](name).alias(name) for name in aggregates],
+        *[combine[reaggregate[name]](name).cast(finest.schema[name].dataType).alias(name) for name in aggregates],
         (F.grouping(rows) == 1).alias(f"{rows}_all"),
         (F.grouping(columns) == 1).alias(f"{columns}_all"),
     ).select(rows, columns, f"{rows}_all", f"{columns}_all", *aggregates)

@@ -17,6 +17,7 @@ from ..functions.keywords import leading_keywords, longest_keywords
 from ..functions.money import add_present
 from ..functions.places import alias_rules, parse_place_clean, parse_place_compat, place_cell
 from ..operators.keys import spread
+from ..session import job_dir
 from ..sources.tables import province_aliases, raw_register
 
 TYPED_COLUMNS = ["source_row_id", *S.REGISTER_DATA_COLUMNS, "received_at"]
@@ -60,20 +61,20 @@ def quarantine_reason(df: DataFrame) -> Column:
     return F.when(blank_row(df), F.lit("blank")).when(note_row(df), F.lit("note"))
 
 
-def split_register(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantine): blank and note rows are set aside with a reason.
+def split_register(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantine), both typed: blank and note rows are set aside with a reason.
 
-    Kept and quarantined rows together are the whole input. Both are lazy
-    filters of one scan.
+    Rows are judged as they arrived: one whose only cell cannot be read, such as
+    a start date of ``unknown``, is not blank and stays. Kept and quarantined
+    rows together are the whole input. Both are lazy filters of one scan.
     """
-    reason = quarantine_reason(typed)
-    clean = typed.filter(reason.isNull())
-    quarantine = typed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    return clean, quarantine
+    reason = quarantine_reason(raw)
+    aside = [type_register(raw.filter(reason == x)).withColumn("reason", F.lit(x)) for x in ("blank", "note")]
+    return type_register(raw.filter(reason.isNull())), aside[0].unionAll(aside[1])
 
 
-def clean_register(typed: DataFrame) -> DataFrame:
-    return split_register(typed)[0]
+def clean_register(raw: DataFrame) -> DataFrame:
+    return split_register(raw)[0]
 
 
 def read_typed_register(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +82,7 @@ def read_typed_register(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_clean_register(spark: SparkSession, root: str) -> DataFrame:
-    return clean_register(read_typed_register(spark, root))
+    return clean_register(raw_register(spark, root))
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
@@ -219,7 +220,10 @@ def read_register(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_register_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_clean_register(spark, root)
+    """Typed register rows; those set aside are written as table ``quarantine`` of the job's folder."""
+    clean, quarantine = split_register(raw_register(spark, root))
+    quarantine.write.parquet(f"{job_dir(spark, 'clean-register')}/quarantine")
+    return clean
 
 
 def register_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from ..operators.audit import foreign_key_violations, primary_key_violations
 from ..operators.keys import dense_keys, first_appearance, lookup_lowest_key, spread
 from ..session import job_dir, shared_dir
 from ..sources.tables import Mart, load_mart, province_aliases
-from .register import split_register, type_register
+from .register import split_register
 
 DATE_TUPLE = ["day", "week", "month", "year"]
 LOCATION_TUPLE = ["city", "province", "country", "canada"]
@@ -259,8 +259,7 @@ class LoadResult:
 def _prepared_from_register(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
     from ..sources.tables import raw_register
 
-    typed = type_register(spread(raw_register(spark, root)))
-    clean, quarantine = split_register(typed)
+    clean, quarantine = split_register(spread(raw_register(spark, root)))
     rules = alias_rules(province_aliases(spark, root), later_rule_wins=True)
     return prepare(clean, rules), quarantine, rules
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..functions.dates import date_cell
 from ..functions.places import alias_rules, parse_place_compat
 from ..plans.register import quarantine_reason, split_register, type_register
 from ..session import job_dir
@@ -55,7 +56,7 @@ def stage_stream(spark: SparkSession, source: str, out_dir: str, restarts: int =
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        clean, quarantine = split_register(type_register(batch))
+        clean, quarantine = split_register(batch)
         clean.write.mode("overwrite").parquet(os.path.join(clean_dir, f"batch={batch_id}"))
         quarantine.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id}"))
 
@@ -75,8 +76,8 @@ def casualty_totals_stream(
     table = os.path.join(out_dir, "totals")
 
     def build():
-        rows = type_register(register_stream(spark, source))
-        clean = rows.filter(quarantine_reason(rows).isNull())
+        rows = register_stream(spark, source)
+        clean = type_register(rows.filter(quarantine_reason(rows).isNull()))
         totals = clean.groupBy(parse_place_compat(F.col("place"), rules)["province"].alias("province")).agg(
             F.count(F.lit(1)).alias("events"), F.sum("fatalities").alias("fatalities"), F.sum("injured").alias("injured")
         )
@@ -96,14 +97,13 @@ def daily_intake_stream(spark: SparkSession, source: str, out_dir: str, days: in
 
     def build():
         rows = register_stream(spark, source)
-        typed = type_register(rows)
-        event_date = F.coalesce("end_date", "start_date")
+        event_date = F.coalesce(date_cell(F.col("end_date")), date_cell(F.col("start_date")))
         late = (
-            quarantine_reason(typed).isNull()
+            quarantine_reason(rows).isNull()
             & event_date.isNotNull()
             & (F.col("received_at") > F.date_add(event_date, days).cast("timestamp_ntz"))
         )
-        daily = typed.groupBy(F.to_date("received_at").alias("intake_day")).agg(
+        daily = rows.groupBy(F.to_date("received_at").alias("intake_day")).agg(
             F.count(F.lit(1)).alias("rows_received"), F.count_if(late).alias("late_rows")
         )
         return daily.writeStream.outputMode("complete").foreachBatch(

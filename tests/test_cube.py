@@ -52,3 +52,8 @@ def test_trend_uses_year_values_not_rows(spark):
     mart = Mart(fact, date, *[None] * 6)
     got = {r[0]: (r[1], r[2]) for r in spark_rows(cube.yearly_fatality_trend(mart))}
     assert got == {2000: (10, 10.0), 2001: (None, 10.0), 2010: (4, 4.0)}
+
+
+def test_cost_totals_keep_the_type_of_a_plain_sum(spark, sf001):
+    types = dict(cube.cost_rollup_time_job(spark, sf001).dtypes)
+    assert types["total_estimated_cost"] == types["total_normalized_cost"] == "decimal(28,2)"

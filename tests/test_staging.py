@@ -36,8 +36,7 @@ def raw_rows(spark, rows):
 
 
 def prepared(spark, rows):
-    typed = register.type_register(raw_rows(spark, rows))
-    return staging.prepare(register.clean_register(typed), RULES)
+    return staging.prepare(register.clean_register(raw_rows(spark, rows)), RULES)
 
 
 def test_dense_keys_match_row_number(spark):
@@ -99,11 +98,20 @@ def test_first_match_lookups(spark):
     assert all(r["pop_stats_key"] == 0 and r["weather_key"] == 0 for r in fact.values())
 
 
+def test_rows_with_only_unreadable_cells_are_kept(spark, tmp_path):
+    raw = raw_rows(spark, [{"start_date": "unknown"}, {"place": "12345"}, {}])
+    assert sorted(r["source_row_id"] for r in register.clean_register(raw).collect()) == [10, 20]
+    raw.write.parquet(str(tmp_path / "event_register.parquet"))
+    aliases = "rule_order int, alias string, province string"
+    spark.createDataFrame([(1, "ON", "ON")], aliases).write.parquet(str(tmp_path / "province_alias.parquet"))
+    assert register.clean_register_job(spark, str(tmp_path)).count() == 2
+    loaded = staging.stage_mart_to(spark, str(tmp_path), str(tmp_path / "mart"))
+    assert spark.read.parquet(f"{loaded.out_dir}/fact_table").count() == 2
+
+
 def test_blank_and_note_rows_are_quarantined(spark):
-    typed = register.type_register(
-        raw_rows(spark, [{}, {"event_category": "Note: see annex"}, {"place": "Ottawa ON"}, {"fatalities": 0}])
-    )
-    clean, quarantine = register.split_register(typed)
+    raw = raw_rows(spark, [{}, {"event_category": "Note: see annex"}, {"place": "Ottawa ON"}, {"fatalities": 0}])
+    clean, quarantine = register.split_register(raw)
     assert sorted(r["source_row_id"] for r in clean.collect()) == [30, 40]
     assert sorted((r["source_row_id"], r["reason"]) for r in quarantine.collect()) == [(10, "blank"), (20, "note")]
 
