@@ -14,9 +14,11 @@ Any split into rare and frequent gives the same links, so counting may confuse
 shingles whose hashes begin with the same 32 bits.
 
 Documents with equal sets are one node. Every node is first compared with
-a few hubs of each key it has; only members that this leaves unconnected are
-compared with each other, so a large group of copies costs one comparison a
-copy. Sets are identified by 64-bit hashes.
+a few hubs of each key it has, so a large group of copies costs few comparisons
+a copy. Only nodes that this leaves outside a key's largest component are then
+compared with the others there: once a pair, at the first key it shares, and
+only where sketches of both sets allow the bound. Sets are identified by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilmart.llm.components import components
@@ -43,6 +45,9 @@ MAX_BROADCAST_IDS = 1_000_000
 #: Nodes compared with these numbers by exclusive or come in as many different orders; the first in each is a hub of its key.
 _ORDERS = tuple(int(x) for x in np.random.default_rng(11).integers(-(1 << 63), 1 << 63, 12))
 _SALT = np.uint64(0xD6E8FEB86659FD93)
+_SKETCH = ("bits0", "bits1", "bits2", "bits3")
+#: So many of a node's keys before each one tell whether a pair has met already; a pair that they miss is only compared twice.
+EARLIER_KEYS = 8
 
 
 def _profile(shingles: np.ndarray) -> bytes:
@@ -50,13 +55,24 @@ def _profile(shingles: np.ndarray) -> bytes:
     return np.bincount(shingles >> np.uint64(56), minlength=256).astype(np.uint32).tobytes()
 
 
+def _sketch(profile: bytes) -> np.ndarray:
+    """Which of a profile's counts are odd, as four 64-bit numbers.
+
+    Every shingle that only one of two sets has changes one bit, so two
+    sketches never differ in more bits than the sets differ in shingles.
+    """
+    return np.packbits(np.frombuffer(profile, dtype=np.uint32) & 1).view(np.int64)
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
         for batch in batches:
             found = [(len(s), int(signature(s)), _profile(s)) for s in hasher.sets(batch.column(1))]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "node", "profile"])
+            sketches = np.array([_sketch(x[2]) for x in found], dtype=np.int64).reshape(-1, 4)
+            names = ["id", "size", "node", "profile", *_SKETCH]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *map(pa.array, sketches.T.copy())], names)
 
     return run
 
@@ -200,6 +216,30 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
     return spark.read.parquet(f"{folder}/links")
 
 
+def _unconnected(shared: DataFrame, grouped: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a key, lie in different components, have not been
+    compared through a hub of that key, and may be similar by size and sketch."""
+    placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    apart = placed.join(largest.filter("parts > 1").drop("parts"), "key")
+    before = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    apart = apart.withColumn("earlier", F.collect_list("key").over(before)).filter(~F.array_contains("hubs", F.col("node")))
+    apart = apart.join(nodes.select("node", *_SKETCH).dropDuplicates(["node"]), "node")
+    values = ("node", "size", "component", "earlier", *_SKETCH)
+    x = apart.filter("component != largest").select("key", *(F.col(c).alias(f"{c}_x") for c in values))
+    y = apart.select("key", (F.col("component") == F.col("largest")).alias("inside"), *(F.col(c).alias(f"{c}_y") for c in values))
+    differing = sum((F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in _SKETCH), F.lit(0))
+    pairs = x.join(y, "key").filter(
+        (F.col("component_x") != F.col("component_y"))
+        & (F.col("inside") | (F.col("node_x") < F.col("node_y")))
+        & (100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("size_x") + F.col("size_y")))
+        & ~F.arrays_overlap("earlier_x", "earlier_y")
+    )
+    return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+
+
 def similar_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -216,7 +256,7 @@ def similar_groups(
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "similar-groups")
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    docs.mapInArrow(_signatures(width), "id long, size long, node long, profile binary").write.parquet(f"{folder}/nodes")
+    docs.mapInArrow(_signatures(width), "id long, size long, node long, profile binary, bits0 long, bits1 long, bits2 long, bits3 long").write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
     total = nodes.agg(F.sum("size")).first()[0] or 0
 
@@ -240,16 +280,7 @@ def similar_groups(
     links = _linked(first, nodes, docs, width, percent, f"{folder}/first")
     grouped = components(links)
 
-    placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    rest = placed.join(apart.select("key"), "key").filter(~F.array_contains("hubs", F.col("node")))
-    x, y = (rest.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component"))) for side in "ab")
-    second = x.join(y, "key").filter(
-        (F.col("node_a") < F.col("node_b"))
-        & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    )
-    second = second.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    second = _unconnected(shared, grouped, nodes, percent)
     links = links.unionAll(_linked(second, nodes, docs, width, percent, f"{folder}/second"))
 
     grouped = components(links)
