@@ -154,11 +154,13 @@ def learn_preparation(rows: DataFrame, nominal: tuple[str, ...] = tuple(NOMINAL)
     """Means and modes of the raw rows, then ranges of the imputed rows.
 
     Imputing with the mean never moves a column's minimum or maximum, so both
-    come from the same single aggregate as the means.
+    come from the same single aggregate as the means. Sums are exact decimals,
+    so the means do not depend on how the rows are partitioned.
     """
     aggs = []
     for c in NUMERIC:
-        aggs += [F.avg(c).alias(f"avg_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
+        total = F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
+        aggs += [F.try_divide(total, F.count(c)).alias(f"avg_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     stats = rows.agg(*aggs).first()
     return Preparation(
         means={c: stats[f"avg_{c}"] for c in NUMERIC},

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .features import NUMERIC
@@ -36,18 +36,23 @@ class Centroid:
 
 @dataclass
 class ClusterModel:
-    """A fitted clustering: centroids in seed order, sizes and fit statistics."""
+    """A fitted clustering: centroids in seed order, sizes and fit statistics.
+
+    ``anchors`` are the centroids that the last round assigned rows by. They
+    equal ``centroids`` up to rounding unless the fit ran out of rounds.
+    """
 
     centroids: list[Centroid]
     sizes: list[int]
     iterations: int
     nominal: tuple[str, ...]
+    anchors: list[Centroid]
     converged: bool = True
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``cluster`` (nearest centroid, ties to the lowest id) and
+        """Add ``cluster`` (nearest anchor, ties to the lowest id) and
         ``distance`` to every row."""
-        return assign(rows, self.centroids, self.nominal)
+        return assign(rows, self.anchors, self.nominal)
 
 
 def _centroid_arrays(centroids: list[Centroid], nominal: tuple[str, ...]):
@@ -107,18 +112,21 @@ def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...])
 
 def _cluster_statistics(assigned: DataFrame, nominal: tuple[str, ...]) -> dict[int, dict]:
     """Per cluster: size, fingerprint, numeric means and nominal modes."""
-    members_hash = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD)).cast("double")
-    parts = [F.struct(F.lit("").alias("a"), F.lit(None).cast("string").alias("s"), members_hash.alias("d"))]
-    parts += [F.struct(F.lit(n).alias("a"), F.lit(None).cast("string").alias("s"), F.col(n).alias("d")) for n in NUMERIC]
-    parts += [F.struct(F.lit(n).alias("a"), F.col(n).alias("s"), F.lit(None).cast("double").alias("d")) for n in nominal]
+    members_hash = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD))
+
+    def part(name: str, s: Column = F.lit(None), d: Column = F.lit(None), h: Column = F.lit(None)) -> Column:
+        return F.struct(F.lit(name).alias("a"), s.cast("string").alias("s"), d.cast("double").alias("d"), h.cast("long").alias("h"))
+
+    parts = [part("", h=members_hash), *(part(n, d=F.col(n)) for n in NUMERIC), *(part(n, s=F.col(n)) for n in nominal)]
     long = assigned.select("cluster", F.inline(F.array(*parts)))
     counted = long.groupBy("cluster", "a", "s").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"), F.count("d").alias("cd")
+        F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"), F.count("d").alias("cd"), F.sum("h").alias("sh")
     )
     picked = counted.groupBy("cluster", "a").agg(
         F.sum("n").alias("rows"),
         F.sum("sd").alias("sd"),
         F.sum("cd").alias("cd"),
+        F.sum("sh").alias("sh"),
         F.min_by("s", F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("s")))).alias("mode"),
     )
     stats: dict[int, dict] = {}
@@ -126,7 +134,7 @@ def _cluster_statistics(assigned: DataFrame, nominal: tuple[str, ...]) -> dict[i
         entry = stats.setdefault(r["cluster"], {"numeric": {}, "nominal": {}})
         if r["a"] == "":
             entry["size"] = r["rows"]
-            entry["fingerprint"] = r["sd"]
+            entry["fingerprint"] = r["sh"]
         elif r["a"] in NUMERIC:
             entry["numeric"][r["a"]] = (r["sd"] / r["cd"]) if r["cd"] else None
         else:
@@ -153,35 +161,22 @@ def seed_centroids(prepared: DataFrame, k: int, seed: int, nominal: tuple[str, .
 def fit(
     prepared: DataFrame, k: int = 22, seed: int = 10, max_iter: int = 500, nominal: tuple[str, ...] = ()
 ) -> ClusterModel:
-    """Fit mixed k-means on ``prepared`` rows (checkpoint them first)."""
-    centroids = seed_centroids(prepared, k, seed, nominal)
+    """Fit mixed k-means on ``prepared`` rows (checkpoint them first).
+
+    Stops when no row moves, or after ``max_iter`` rounds. Either way the
+    centroids are the means and modes of the last round's members.
+    """
+    anchors = seed_centroids(prepared, k, seed, nominal)
     previous = None
-    iterations = 0
-    sizes: list[int] = []
-    converged = False
-    while iterations < max_iter:
-        iterations += 1
-        stats = _cluster_statistics(assign(prepared, centroids, nominal), nominal)
+    for iterations in range(1, max_iter + 1):
+        stats = _cluster_statistics(assign(prepared, anchors, nominal), nominal)
         kept = sorted(stats)
-        fingerprint = tuple((stats[i]["size"], stats[i]["fingerprint"]) for i in kept)
-        old_ids = kept
-        new_centroids = [
-            Centroid(stats[i]["numeric"], {n: stats[i]["nominal"].get(n) for n in nominal}) for i in old_ids
-        ]
-        sizes = [stats[i]["size"] for i in old_ids]
-        if previous is not None and fingerprint == previous and len(new_centroids) == len(centroids):
-            converged = True
-            centroids = new_centroids
-            break
-        previous = fingerprint if len(new_centroids) == len(centroids) else None
-        centroids = new_centroids
-    # Without convergence, recount under the final centroids so sizes agree
-    # with every later assignment; clusters left empty are dropped
-    # (renumbering in seed order).
-    while not converged:
-        stats = _cluster_statistics(assign(prepared, centroids, nominal), nominal)
-        if len(stats) == len(centroids):
-            sizes = [stats[i]["size"] for i in range(len(centroids))]
-            break
-        centroids = [centroids[i] for i in sorted(stats)]
-    return ClusterModel(centroids, sizes, iterations, nominal, converged)
+        # An empty cluster is nearest to no row, so leaving it out moves none.
+        anchors = [anchors[i] for i in kept]
+        centroids = [Centroid(stats[i]["numeric"], {n: stats[i]["nominal"].get(n) for n in nominal}) for i in kept]
+        members = [(stats[i]["size"], stats[i]["fingerprint"]) for i in kept]
+        converged = members == previous
+        if converged or iterations == max_iter:
+            return ClusterModel(centroids, [size for size, _ in members], iterations, nominal, anchors, converged)
+        previous, anchors = members, centroids
+    raise ValueError("max_iter must be at least 1")

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from perilmart.mining import classify, reports
-from perilmart.mining.features import feature_table, learn_preparation, mining_rows, modes
+from perilmart.mining import classify, kprototypes, reports
+from perilmart.mining.features import NOMINAL, NUMERIC, feature_table, learn_preparation, mining_rows, modes
 from perilmart.mining.kprototypes import nearest
 from perilmart.sources.tables import load_mart
 
@@ -79,8 +79,6 @@ def test_scaled_features_in_unit_range(spark, sf001):
     rows = mining_rows(feature_table(load_mart(spark, sf001)))
     prep = learn_preparation(rows)
     scaled = prep.scale(prep.impute(rows))
-    from perilmart.mining.features import NUMERIC
-
     bounds = scaled.agg(*[F.min(c) for c in NUMERIC], *[F.max(c) for c in NUMERIC]).first()
     assert all(v is None or 0.0 <= v <= 1.0 for v in bounds)
 
@@ -93,8 +91,6 @@ def test_clustering_laws(spark, sf001):
     assert sum(sizes.values()) == run.prepared.count()
     assert run.model.converged
     # At convergence every centroid is its members' mean.
-    from perilmart.mining.features import NUMERIC
-
     means = members.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in NUMERIC]).collect()
     for r in means:
         centroid = run.model.centroids[r["cluster"]]
@@ -106,6 +102,33 @@ def test_clustering_laws(spark, sf001):
     assert sum(p["rows"] for p in profile if p["cluster"] != "all") == total
 
 
+def test_seeds_do_not_depend_on_partitioning(spark, sf001):
+    rows = mining_rows(feature_table(load_mart(spark, sf001)))
+
+    def seeds(parts):
+        dealt = rows.repartition(parts)
+        prep = learn_preparation(dealt)
+        return kprototypes.seed_centroids(prep.scale(prep.impute(dealt)), 22, 10, tuple(NOMINAL))
+
+    first = seeds(3)
+    assert len(first) == 22 and first == seeds(4) == seeds(7)
+
+
+def test_stopped_fit_reports_the_means_of_its_members(spark, sf001):
+    _, prepared, nominal = reports.prepare_rows(load_mart(spark, sf001))
+    prepared = prepared.cache()
+    model = kprototypes.fit(prepared, k=5, max_iter=2, nominal=nominal)
+    assert not model.converged and model.iterations == 2
+    means = model.assign(prepared).groupBy("cluster").agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in NUMERIC])
+    found = {r["cluster"]: r for r in means.collect()}
+    assert sorted(found) == list(range(len(model.centroids)))
+    for i, centroid in enumerate(model.centroids):
+        assert found[i]["n"] == model.sizes[i]
+        for c in NUMERIC:
+            assert found[i][c] == pytest.approx(centroid.numeric[c], rel=1e-9, abs=1e-12)
+    prepared.unpersist()
+
+
 def test_classifier_beats_majority(spark, sf001):
     row = classify.disaster_type_accuracy(spark, sf001).first()
     assert row["test_rows"] > 0
