@@ -27,7 +27,7 @@ def export_mart(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def export_features(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the feature table to ``out_dir`` (replacing it) and report the
     rows read back."""
-    write_csv(feature_table(load_mart(spark, root)), out_dir, mode="overwrite")
+    write_csv(feature_table(load_mart(spark, root)), out_dir)
     written = spark.read.options(**READ_OPTIONS).csv(out_dir).count()
     return spark.createDataFrame([(written,)], "rows long")
 

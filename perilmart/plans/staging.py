@@ -17,6 +17,7 @@ provincial payments).
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -254,6 +255,8 @@ class LoadInterrupted(RuntimeError):
 class LoadResult:
     out_dir: str
     counts: dict[str, int]
+    #: Stopped loads that this one replaces.
+    unfinished: int = 0
 
 
 def _prepared_from_register(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
@@ -273,29 +276,28 @@ def _written_mart(spark: SparkSession, out_dir: str) -> Mart:
 def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int | None = None) -> LoadResult:
     """Load the register of ``root`` into a star under ``out_dir``.
 
-    Writes the quarantine, then the seven dimensions, then the fact, each
-    with overwrite semantics so a rerun replaces rather than appends; the
-    prepared register is persisted once to the shared folder so it is derived
-    a single time. Each table is committed by Spark's output committer, so a
-    stopped write leaves no visible partial table. A load log records starts
-    and commits; a start without a commit marks an interrupted earlier load,
-    which this run then replaces. Both key audits must come back empty.
+    Every load writes the quarantine, the seven dimensions and the fact to a
+    fresh folder of its own (``LoadResult.out_dir``), and is committed in the
+    load log once both key audits come back empty. :func:`current_mart` names
+    the last committed load, so a rerun replaces a stopped or older load whole,
+    readers never see half a mart, and nothing is deleted. The prepared register
+    is persisted once to the shared folder so it is derived a single time.
     """
     shared_dir(spark)
-    log_path = os.path.join(out_dir, "_load_log")
+    log_dir, load = out_dir, f"load-{uuid.uuid4().hex[:12]}"
+    out_dir = os.path.join(log_dir, load)
+    _log_load(spark, log_dir, load, "started")
+    unfinished = interrupted_loads(spark, log_dir) - 1
     prepared, quarantine, _ = _prepared_from_register(spark, root)
     prepared = prepared.checkpoint(eager=True)
-    spark.createDataFrame([("started",)], "status string").withColumn(
-        "at", F.current_timestamp()
-    ).write.mode("append").parquet(log_path)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
     dims = build_dimensions(spark, prepared)
     written = 0
     for attr, file_name in MART_FILES.items():
         if attr == "fact":
             continue
         dim_name = file_name if attr in ("population", "weather") else attr
-        dims[dim_name].write.mode("overwrite").parquet(os.path.join(out_dir, file_name))
+        dims[dim_name].write.parquet(os.path.join(out_dir, file_name))
         written += 1
         if stop_after is not None and written >= stop_after:
             raise LoadInterrupted(f"stopped after {written} tables")
@@ -303,24 +305,35 @@ def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int
         k: spark.read.parquet(os.path.join(out_dir, MART_FILES[k]))
         for k in ("date", "location", "disaster", "summary", "costs")
     }
-    build_fact(prepared, stored).write.mode("overwrite").parquet(os.path.join(out_dir, MART_FILES["fact"]))
+    build_fact(prepared, stored).write.parquet(os.path.join(out_dir, MART_FILES["fact"]))
     mart = _written_mart(spark, out_dir)
     audit_pk = primary_key_violations(mart.dimensions())
     audit_fk = foreign_key_violations(mart.fact, mart.dimensions())
     if audit_pk.limit(1).count() or audit_fk.limit(1).count():
         raise RuntimeError("staged mart failed its key audits")
     counts = {file_name: getattr(mart, attr).count() for attr, file_name in MART_FILES.items()}
-    spark.createDataFrame([("committed",)], "status string").withColumn(
-        "at", F.current_timestamp()
-    ).write.mode("append").parquet(log_path)
-    return LoadResult(out_dir, counts)
+    _log_load(spark, log_dir, load, "committed")
+    return LoadResult(out_dir, counts, unfinished)
+
+
+def _log_load(spark: SparkSession, out_dir: str, load: str, status: str) -> None:
+    entry = spark.createDataFrame([(load, status)], "load string, status string").withColumn("at", F.current_timestamp())
+    entry.write.mode("append").parquet(os.path.join(out_dir, "_load_log"))
 
 
 def interrupted_loads(spark: SparkSession, out_dir: str) -> int:
-    """Starts without a matching commit in a mart folder's load log."""
+    """Loads into a mart folder that started after its last commit."""
     log = spark.read.parquet(os.path.join(out_dir, "_load_log"))
-    row = log.agg(F.count_if(F.col("status") == "started"), F.count_if(F.col("status") == "committed")).first()
-    return int(row[0] - row[1])
+    started = log.filter(F.col("status") == "started")
+    last = log.filter(F.col("status") == "committed").agg(F.max("at")).first()[0]
+    return started.filter(F.col("at") > F.lit(last)).count() if last else started.count()
+
+
+def current_mart(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the last committed load into a mart folder, if any."""
+    log = spark.read.parquet(os.path.join(out_dir, "_load_log")).filter(F.col("status") == "committed")
+    load = log.agg(F.max_by("load", "at")).first()[0]
+    return load and os.path.join(out_dir, load)
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -397,9 +410,9 @@ def rerun_mart_load(spark: SparkSession, root: str) -> DataFrame:
         stage_mart_to(spark, root, out_dir, stop_after=3)
     except LoadInterrupted:
         pass
-    if interrupted_loads(spark, out_dir) < 1:
-        raise RuntimeError("the interrupted load was not detected")
     result = stage_mart_to(spark, root, out_dir)
+    if result.unfinished != 1 or current_mart(spark, out_dir) != result.out_dir:
+        raise RuntimeError("the interrupted load was not detected and replaced")
     return _counts_frame(spark, result.counts)
 
 

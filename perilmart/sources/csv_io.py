@@ -50,8 +50,9 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV with a header; booleans as true/false."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header; booleans as true/false. A folder that
+    exists already is left alone and raises, unless ``mode`` says otherwise."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

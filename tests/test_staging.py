@@ -158,11 +158,13 @@ def test_stage_and_rerun_give_the_same_mart(spark, odd):
     assert staging.interrupted_loads(spark, again_dir) == 1
     again = staging.stage_mart_to(spark, odd, again_dir)
     assert once.counts == again.counts
+    assert again.unfinished == 1 and staging.interrupted_loads(spark, again_dir) == 0
+    assert staging.current_mart(spark, again_dir) == again.out_dir
     clean = register.read_clean_register(spark, odd).count()
     assert once.counts["fact_table"] == once.counts["summary"] == clean
     for name in staging.MART_FILES.values():
-        a = spark.read.parquet(os.path.join(out, "once", name))
-        b = spark.read.parquet(again_dir + "/" + name)
+        a = spark.read.parquet(os.path.join(once.out_dir, name))
+        b = spark.read.parquet(os.path.join(again.out_dir, name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -171,7 +173,7 @@ def test_staged_mart_is_queryable_by_name(spark, odd):
 
     out = tempfile.mkdtemp(prefix="perilmart-catalog-")
     result = staging.stage_mart_to(spark, odd, out)
-    create_mart(spark, "staged_mart", out)
+    create_mart(spark, "staged_mart", result.out_dir)
     rows = spark.sql("SELECT COUNT(*) FROM staged_mart.fact_table f JOIN staged_mart.location l USING (location_key)")
     assert rows.first()[0] <= result.counts["fact_table"]
     assert spark.table("staged_mart.date").count() == result.counts["date"]
