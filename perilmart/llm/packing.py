@@ -22,16 +22,29 @@ from pyspark.sql import functions as F
 
 from perilmart.session import job_dir
 
-#: Words whose ids a process remembers (under 200 bytes each).
-REMEMBERED_WORDS = 800_000
+#: Words, and stems of words, whose ids a process remembers (under 200 bytes each).
+REMEMBERED_WORDS = 600_000
+#: Marks that may end a word; the tokenizer codes them apart from a letter or digit before them.
+CLOSING = ".,;:!?#$%&*)\"'"
 TOKENIZER = "word_bpe_49k.json"
 
 
+def _stem(word: str) -> str:
+    """A word without the marks that end it, in lower case, or the whole word
+    where the tokenizer might code these parts together.
+
+    Its own lower case maps letters one by one, unlike Python's for sigma.
+    """
+    stem = word.rstrip(CLOSING).lower()
+    return stem if stem.isalpha() and "\u03c3" not in stem and "\u03c2" not in stem else word
+
+
 class WordIds:
     """Ids of words as packed bytes, remembered for the life of the process.
 
-    The first ``REMEMBERED_WORDS`` words stay; others are coded anew in each
-    batch that has them.
+    Words that differ in case or in closing marks share the ids of their stem,
+    which are the dear part. The first ``REMEMBERED_WORDS`` words and stems
+    stay; others are coded anew in each batch that has them.
     """
 
     def __init__(self, path: str):
@@ -40,15 +53,38 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def _learn(self, parts: set[str]) -> None:
+        """Code ``parts``: plain words many at once, told apart by the ids that end a word, others singly."""
+        plain, rest = [x for x in parts if x.isalpha()], [x for x in parts if not x.isalpha()]
+        rows = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        for row, coded in zip(rows, self._coded([" ".join(row) for row in rows])):
+            cuts = np.flatnonzero(self.ends[coded]) + 1
+            if len(cuts) == len(row):
+                self.stems.update(zip(row, (coded[a:b].tobytes() for a, b in zip([0, *cuts[:-1]], cuts))))
+            else:
+                rest += row
+        self.stems.update(zip(rest, (coded.tobytes() for coded in self._coded(rest))))
+
+    def _coded(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(x.ids, dtype=self.kind) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def packed(self, texts: list[list[str]]) -> list[bytes]:
-        new = list(set().union(*texts).difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, dtype=self.kind).tobytes()
+        split = {}
+        for word in set().union(*texts).difference(self.known):
+            stem = _stem(word)
+            split[word] = stem, word[len(word.rstrip(CLOSING)) :] if stem is not word else ""
+        self._learn({part for parts in split.values() for part in parts}.difference(self.stems))
+        for word, (stem, marks) in split.items():
+            self.known[word] = self.stems[stem] + self.stems[marks]
         ids = [b"".join(map(self.known.__getitem__, words)) for words in texts]
-        while len(self.known) > REMEMBERED_WORDS:
-            self.known.popitem()
+        for remembered in (self.known, self.stems):
+            while len(remembered) > REMEMBERED_WORDS:
+                remembered.popitem()
         return ids
 
 

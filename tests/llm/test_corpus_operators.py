@@ -149,6 +149,14 @@ def test_packing_gives_back_every_token(spark):
     assert packing.packed_sequences(table(spark, []), path).count() == 0
 
 
+def test_word_ids_equal_those_of_the_whole_text():
+    coder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    odd = ["a<|endoftext|>. B", "don't. Don't x' 't. it's!'s", "İx. σας ΣΑΣ. ΣΑΣ", "J\u030c. x.\u0301 y", "5%. »a». ß! SS", "  \t a. b.", "漢字. 漢 字", ""]
+    for _ in range(2):
+        for text, ids in zip(odd, coder.packed([text.split(" ") for text in odd])):
+            assert np.frombuffer(ids, coder.kind).tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quotations_found_and_clean_texts_left(spark):
     other = " ".join(f"filler{i}" for i in range(80))
     texts = [other, f"{other} {SENTENCE.upper()}! {other}", f"{other} {SENTENCE.rsplit(' ', 2)[0]} {other}", " ".join(SENTENCE.split()[:9]), None, ""]
