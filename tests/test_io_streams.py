@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from perilmart.functions.places import alias_rules
@@ -43,15 +44,26 @@ def test_heavy_hitters_match_exact_counts(spark, odd):
     assert got == {p: c for p, c in exact.items() if c >= 0.01 * n}
 
 
-def test_streams_equal_batch(spark, odd):
-    source = table_path(odd, "event_register")
-    out = tempfile.mkdtemp(prefix="perilmart-stream-")
-    staged = register_stream.stage_stream(spark, source, os.path.join(out, "stage"), restarts=2)
+def test_streams_stopped_between_files_equal_batch(spark, odd, tmp_path):
+    """The feed lands in three parts by time of arrival; each job stops after each part and starts again."""
+    feed, out = str(tmp_path / "feed"), str(tmp_path)
+    raw = raw_register(spark, odd)
+    rules = alias_rules(province_aliases(spark, odd))
+    parts = raw.withColumn("part", F.ntile(3).over(Window.orderBy("received_at", "source_row_id")))
+    for part in (1, 2, 3, None):
+        if part:
+            parts.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(feed)
+        staged = register_stream.stage_stream(spark, feed, f"{out}/stage")
+        totals = register_stream.casualty_totals_stream(spark, feed, rules, f"{out}/totals")
+        daily = register_stream.daily_intake_stream(spark, feed, f"{out}/daily")
+        if part == 1:
+            assert 0 < staged.count() < raw.count() / 2
+
     clean = register.read_clean_register(spark, odd)
     assert staged.exceptAll(clean).count() == 0 and clean.exceptAll(staged).count() == 0
+    aside = spark.read.parquet(f"{out}/stage/staged").filter("reason != 'clean'")
+    assert aside.count() == raw.count() - clean.count()
 
-    rules = alias_rules(province_aliases(spark, odd))
-    totals = register_stream.casualty_totals_stream(spark, source, rules, os.path.join(out, "totals"), restarts=2)
     places = register.parsed_places(register.read_typed_register(spark, odd), rules)
     batch = (
         clean.join(places.select("source_row_id", "province"), "source_row_id")
@@ -60,7 +72,10 @@ def test_streams_equal_batch(spark, odd):
     )
     assert totals.exceptAll(batch).count() == 0 and batch.exceptAll(totals).count() == 0
 
-    daily = register_stream.daily_intake_stream(spark, source, os.path.join(out, "daily"), restarts=2)
     sums = daily.agg(F.sum("rows_received"), F.sum("late_rows")).first()
-    assert sums[0] == raw_register(spark, odd).count()
-    assert sums[1] == register.late_reports(clean).count()
+    assert sums[0] == raw.count() and sums[1] == register.late_reports(clean).count()
+
+
+def test_single_file_is_streamed(spark, odd, tmp_path):
+    staged = register_stream.stage_stream(spark, table_path(odd, "event_register"), str(tmp_path))
+    assert staged.count() == register.read_clean_register(spark, odd).count()
