@@ -267,10 +267,17 @@ def _prepared_from_register(spark: SparkSession, root: str) -> tuple[DataFrame,
     return prepare(clean, rules), quarantine, rules
 
 
-def _written_mart(spark: SparkSession, out_dir: str) -> Mart:
-    return Mart(
-        **{attr: spark.read.parquet(os.path.join(out_dir, file_name)) for attr, file_name in MART_FILES.items()}
-    )
+def _written_mart(spark: SparkSession, *folders: str) -> Mart:
+    """The mart of a load's folder and those of batches appended to it, which lack the placeholder tables."""
+    appended = {attr: folders[:1] if attr in ("population", "weather") else folders for attr in MART_FILES}
+    return Mart(**{attr: spark.read.parquet(*(os.path.join(x, MART_FILES[attr]) for x in where)) for attr, where in appended.items()})
+
+
+def _audit(mart: Mart) -> None:
+    audit_pk = primary_key_violations(mart.dimensions())
+    audit_fk = foreign_key_violations(mart.fact, mart.dimensions())
+    if audit_pk.limit(1).count() or audit_fk.limit(1).count():
+        raise RuntimeError("staged mart failed its key audits")
 
 
 def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int | None = None) -> LoadResult:
@@ -307,10 +314,7 @@ def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int
     }
     build_fact(prepared, stored).write.parquet(os.path.join(out_dir, MART_FILES["fact"]))
     mart = _written_mart(spark, out_dir)
-    audit_pk = primary_key_violations(mart.dimensions())
-    audit_fk = foreign_key_violations(mart.fact, mart.dimensions())
-    if audit_pk.limit(1).count() or audit_fk.limit(1).count():
-        raise RuntimeError("staged mart failed its key audits")
+    _audit(mart)
     counts = {file_name: getattr(mart, attr).count() for attr, file_name in MART_FILES.items()}
     _log_load(spark, log_dir, load, "committed")
     return LoadResult(out_dir, counts, unfinished)
@@ -336,6 +340,40 @@ def current_mart(spark: SparkSession, out_dir: str) -> str | None:
     return load and os.path.join(out_dir, load)
 
 
+def read_mart(spark: SparkSession, out_dir: str) -> Mart:
+    """The last committed load into a mart folder, with the batches appended to it since."""
+    log = spark.read.parquet(os.path.join(out_dir, "_load_log")).filter("status != 'started'").orderBy("at").collect()
+    last = max((i for i, entry in enumerate(log) if entry["status"] == "committed"), default=None)
+    if last is None:
+        raise FileNotFoundError(f"no committed load in {out_dir}")
+    return _written_mart(spark, *(os.path.join(out_dir, entry["load"]) for entry in log[last:]))
+
+
+def append_to_mart(spark: SparkSession, root: str, out_dir: str) -> LoadResult:
+    """Append the register of ``root``, a later batch, to the mart in ``out_dir``.
+
+    Events that the mart already holds are left out, so appending a batch again
+    adds nothing. The new members and facts become part of the mart only when
+    both key audits of the whole are empty; a stopped append leaves it as it was.
+    """
+    shared_dir(spark)
+    mart = read_mart(spark, out_dir)
+    loaded = mart.fact.select(F.col("event_key").alias("source_row_id"))
+    prepared = _prepared(spark, root).join(loaded, "source_row_id", "left_anti").checkpoint(eager=True)
+    load = f"append-{uuid.uuid4().hex[:12]}"
+    folder = os.path.join(out_dir, load)
+    counts = {}
+    for attr, rows in append_batch(spark, mart, prepared).items():
+        path = os.path.join(folder, MART_FILES[attr])
+        rows.write.parquet(path)
+        counts[MART_FILES[attr]] = spark.read.parquet(path).count()
+    before = {attr: getattr(mart, attr) for attr in MART_FILES}
+    added = {attr: spark.read.parquet(os.path.join(folder, MART_FILES[attr])) for attr in MART_FILES if MART_FILES[attr] in counts}
+    _audit(Mart(**{attr: rows.unionByName(added[attr]) if attr in added else rows for attr, rows in before.items()}))
+    _log_load(spark, out_dir, load, "appended")
+    return LoadResult(folder, counts)
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, rows long")
 

@@ -15,7 +15,7 @@ from perilmart import schema as S
 from perilmart.operators.audit import foreign_key_violations, primary_key_violations
 from perilmart.operators.keys import dense_keys
 from perilmart.plans import register, staging
-from perilmart.sources.tables import load_mart
+from perilmart.sources.tables import load_mart, province_aliases, raw_register
 
 from .conftest import duck_rows, same_rows, spark_rows
 
@@ -177,3 +177,25 @@ def test_staged_mart_is_queryable_by_name(spark, odd):
     rows = spark.sql("SELECT COUNT(*) FROM staged_mart.fact_table f JOIN staged_mart.location l USING (location_key)")
     assert rows.first()[0] <= result.counts["fact_table"]
     assert spark.table("staged_mart.date").count() == result.counts["date"]
+
+
+def test_later_batch_is_appended_once(spark, odd, tmp_path):
+    raw = raw_register(spark, odd).withColumn("late", F.col("source_row_id") % 3 == 0)
+    for name, late in (("first", False), ("second", True)):
+        raw.filter(F.col("late") == late).drop("late").write.parquet(str(tmp_path / name / "event_register.parquet"))
+        province_aliases(spark, odd).write.parquet(str(tmp_path / name / "province_alias.parquet"))
+    mart_dir = str(tmp_path / "mart")
+    staging.stage_mart_to(spark, str(tmp_path / "first"), mart_dir)
+    appended = staging.append_to_mart(spark, str(tmp_path / "second"), mart_dir)
+    assert appended.counts["fact_table"] == appended.counts["summary"] > 0
+    assert set(staging.append_to_mart(spark, str(tmp_path / "second"), mart_dir).counts.values()) == {0}
+
+    mart = staging.read_mart(spark, mart_dir)
+    assert mart.fact.count() == mart.fact.select("event_key").distinct().count() == register.read_clean_register(spark, odd).count()
+    # Keys may differ from those of one load of everything; what facts point at may not.
+    staging.stage_mart_to(spark, odd, str(tmp_path / "whole"))
+    whole = staging.read_mart(spark, str(tmp_path / "whole"))
+    places = [
+        x.fact.join(x.location, "location_key", "left").select("event_key", "city", "province", "country", "fatalities") for x in (mart, whole)
+    ]
+    assert places[0].exceptAll(places[1]).count() == 0 and places[1].exceptAll(places[0]).count() == 0
