@@ -2,8 +2,8 @@
 
 Dense keys in order of first appearance are the one place where a star load
 depends on row order. A global ``row_number()`` would send every row through
-one task, so :func:`dense_keys` numbers rows inside equal-width ordinal
-buckets and adds each bucket's offset from a running total of bucket sizes.
+one task, so :func:`dense_keys` numbers rows inside ordinal buckets of about
+equal size and adds each bucket's offset from a running total of bucket sizes.
 The offsets table has one row per bucket and the bucket count is fixed on the
 driver from the row count, so broadcasting it is bounded by construction.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +31,21 @@ def dense_keys(
 ) -> DataFrame:
     """Add ``key`` = 0..n-1 in ascending order of the unique ``ordinal``.
 
-    Runs one small aggregate (min, max, count of the ordinal) to size the
-    buckets, a row_number window partitioned by bucket, and a broadcast join
-    of per-bucket offsets. Deterministic, so a recomputed task yields the same
-    keys.
+    Two small aggregates (the count, then quantiles of the ordinal) cut the rows
+    into buckets of about ``rows_per_bucket``, wherever the ordinals lie. A
+    row_number window numbers each bucket, and a broadcast join adds the
+    buckets' offsets. The keys do not depend on where the cuts fall, so a
+    recomputed task yields the same keys.
     """
-    lo, hi, n = df.agg(F.min(ordinal), F.max(ordinal), F.count(F.lit(1))).first()
+    n = df.count()
     if not n:
         return df.withColumn(key, F.lit(None).cast("long"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(ordinal) - F.lit(lo)) / F.lit(width)).cast("long"))
+    buckets = 1 + math.ceil(n / rows_per_bucket)
+    place = df.withColumn("_place", F.col(ordinal).cast("double"))
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = place.agg(F.percentile_approx("_place", shares, max(10_000, 10 * buckets))).first()[0]
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol="_bucket")
+    bucketed = ranges.transform(place).drop("_place")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",

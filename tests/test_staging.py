@@ -39,8 +39,10 @@ def prepared(spark, rows):
     return staging.prepare(register.clean_register(raw_rows(spark, rows)), RULES)
 
 
-def test_dense_keys_match_row_number(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("ord"))
+@pytest.mark.parametrize("outlier", [0, 1 << 62])
+def test_dense_keys_match_row_number(spark, outlier):
+    """Also where one ordinal lies far from all others."""
+    df = spark.range(0, 5000).select((F.col("id") * 7 + 3 + F.when(F.col("id") == 4321, outlier).otherwise(0)).alias("ord"))
     keyed = dense_keys(df, "ord", "k", rows_per_bucket=300)
     expected = df.select("ord", (F.row_number().over(Window.orderBy("ord")) - 1).alias("k"))
     assert sorted(spark_rows(keyed.select("ord", "k"))) == sorted(spark_rows(expected))
