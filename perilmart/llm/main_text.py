@@ -2,7 +2,7 @@
 
 A few pages of a host are parsed into trees and aligned by simple tree
 matching. Text that aligned nodes share belongs to the host's template; text
-that differs fills its slots. The smallest element that holds most of the
+that differs fills its slots. The smallest element that holds all of the
 varying text is the content slot, and its path is the host's wrapper. Menus,
 adverts, comments and the like are never content, wherever they stand. A page
 without its host's slot gives its article or, failing that, its body.
@@ -26,8 +26,8 @@ from perilmart.session import shared_dir
 PAGES_PER_HOST, ALIGNED_CHARACTERS = 6, 20_000
 #: Up to so many wrappers (some 100 bytes each) go to every executor; more are joined by a shuffle.
 MAX_BROADCAST_HOSTS = 200_000
-#: Share of the varying text that the content slot holds.
-SLOT_SHARE = 0.7
+#: Elements that can be the content slot.
+SLOTS = frozenset("body article main section div td".split())
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NEVER = frozenset("head script style template noscript nav footer aside form button select textarea iframe svg dialog".split())
@@ -172,8 +172,9 @@ def learn_wrapper(pages: list[str]) -> str:
     held: Counter = Counter()
     for x, y in zip(trees, trees[1:]):
         _varying(x, y, (), held)
-    slots = [path for path, n in held.items() if path and path[-1].split(".")[0] in ("article", "main", "section", "div", "td") and n >= SLOT_SHARE * held[()] > 0]
-    return "/".join(max(slots, key=lambda p: (len(p), held[p], p), default=()))
+        _varying(y, x, (), held)
+    slots = [path for path, n in held.items() if path and path[-1].split(".")[0] in SLOTS and n == held[()] > 0]
+    return "/".join(max(slots, key=len, default=()))
 
 
 class TextReader(PageReader):

@@ -229,6 +229,13 @@ def test_main_text_of_unclosed_pages(spark):
     assert main_text.learn_wrapper([PAGE.format(i) for i in range(3)]) == "html/body/article"
 
 
+def test_main_text_keeps_headings_and_leads_beside_the_longest_part(spark):
+    html = "<html><body><div class=top>Our site</div><article><h1>Head {0}</h1><p>Lead {0}</p><div class=body><p>{1}</p></div></article></body></html>"
+    pages = [(i, f"http://h.example/{i}", html.format(i, f"long text {i} " * 40)) for i in range(5)]
+    found = main_text.extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Head {i}\nLead {i}\n" + (f"long text {i} " * 40).strip() for i in range(5)}
+
+
 def test_pipeline_stages_hand_on_the_columns_of_documents(spark, tmp_path, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
