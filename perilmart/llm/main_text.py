@@ -4,7 +4,8 @@ A few pages of a host are parsed into trees and aligned by simple tree
 matching. Text that aligned nodes share belongs to the host's template; text
 that differs fills its slots. The smallest element that holds all of the
 varying text is the content slot, and its path is the host's wrapper. Menus,
-adverts, comments and the like are never content, wherever they stand. A page
+adverts, comments and the like are never content, wherever they stand, but an
+element that is only named like one and holds the page's article is. A page
 without its host's slot gives its article or, failing that, its body.
 """
 
@@ -30,15 +31,17 @@ MAX_BROADCAST_HOSTS = 200_000
 SLOTS = frozenset("body article main section div td".split())
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER = frozenset("head script style template noscript nav footer aside form button select textarea iframe svg dialog".split())
+NEVER = frozenset("head script style template noscript nav footer aside button select textarea iframe svg dialog".split())
 BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section table "
     "tbody td tfoot th thead tr ul".split()
 )
-NAMES = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
-    r"related|share|sharing|sidebar|sponsor\w*|subscribe|widget)(?![a-z])"
+_NAME = (
+    "(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
+    "related|share|sharing|sidebar|sponsor[a-z]*|subscribe|widget)"
 )
+#: Whole classes and ids of elements that are no content: ``cookie-notice`` and ``ad-2``, but not ``has-sidebar``.
+NAMES = re.compile(f"{_NAME}(?:[-_]+(?:{_NAME}|[0-9]+))*")
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog".split())
 
 
@@ -56,9 +59,12 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name with class, left out
+        self.open: list[tuple[str, str, bool, int]] = []  # tag, name with class, left out, number if named like no content
         self.left_out = 0
         self.buffer: list[str] = []
+        self.blocks: list[tuple[str, list[str], list[int]]] = []  # text, path, numbers of the elements around it
+        self.elements = 0
+        self.articles: list[list[int]] = []
 
     def block(self, text: str, path: list[str]) -> None:
         raise NotImplementedError
@@ -67,7 +73,21 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.buffer).split())
         self.buffer.clear()
         if text:
-            self.block(text, [name for _, name, _ in self.open])
+            self.blocks.append((text, [x[1] for x in self.open], self._numbers()))
+
+    def _numbers(self) -> list[int]:
+        return [x[3] for x in self.open if x[3]]
+
+    def _content(self) -> set[int]:
+        """Elements named like no content that hold the page's only article or, if all text is in such elements, most of it."""
+        if len(self.articles) == 1:
+            return set(self.articles[0])
+        if not all(numbers for _, _, numbers in self.blocks):
+            return set()
+        held: Counter = Counter()
+        for text, _, numbers in self.blocks:
+            held.update(dict.fromkeys(numbers, len(text)))
+        return {n for n, size in held.items() if 2 * size > sum(len(text) for text, _, _ in self.blocks)}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -79,16 +99,22 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         known = dict(attrs)
-        label = " ".join(filter(None, (known.get("class"), known.get("id")))).lower()
-        out = tag in NEVER or "hidden" in known or known.get("role") in ROLES or (tag not in ("html", "body") and bool(label and NAMES.search(label)))
-        if out:
+        labels = " ".join(filter(None, (known.get("class"), known.get("id")))).lower().split()
+        out = tag in NEVER or "hidden" in known
+        named = tag not in ("html", "body") and (tag == "form" or known.get("role") in ROLES or any(map(NAMES.fullmatch, labels)))
+        if out or named:
             self.flush()
-        self.open.append((tag, f"{tag}.{known['class']}" if known.get("class") else tag, out))
+        self.elements += 1
+        self.open.append((tag, f"{tag}.{known['class']}" if known.get("class") else tag, out, self.elements if named else 0))
         self.left_out += out
+        if tag in ("article", "main") and not self.left_out:
+            self.articles.append(self._numbers())
 
     def _close(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
+            if any(x[3] for x in self.open[at:]):
+                self.flush()
             self.left_out -= sum(x[2] for x in self.open[at:])
             del self.open[at:]
 
@@ -105,6 +131,10 @@ class PageReader(HTMLParser):
         self.feed(html)
         self.close()
         self.flush()
+        content = self._content()
+        for text, path, numbers in self.blocks:
+            if content.issuperset(numbers):
+                self.block(text, path)
 
 
 class TreeReader(PageReader):

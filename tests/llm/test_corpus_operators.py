@@ -236,6 +236,20 @@ def test_main_text_keeps_headings_and_leads_beside_the_longest_part(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Head {i}\nLead {i}\n" + (f"long text {i} " * 40).strip() for i in range(5)}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content has-sidebar'><p>Text</p></div><div class='sidebar'>Other</div>",
+        "<article class='post comments-open'><p>Text</p><div class='comments'>Nice</div></article>",
+        "<div id=widget><article><p>Text</p><div class='share ad-2'>Share</div></article></div><nav>Menu</nav>",
+        "<form><div><p>Text</p></div></form><div class='cookie-notice'>OK</div>",
+        "<div class=content>Text</div><div class=related><article>A</article><article>B</article></div>",
+    ],
+)
+def test_main_text_of_elements_named_like_other_parts(html):
+    assert main_text.main_text(f"<html><body>{html}</body></html>") == "Text"
+
+
 def test_pipeline_stages_hand_on_the_columns_of_documents(spark, tmp_path, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
