@@ -3,9 +3,9 @@
 A detector's regular expression proposes spans. A validator (Luhn, mod-97,
 number ranges, digit counts) confirms or refuses each, and words just before
 the span move its score. The four base kinds are reported whenever they are
-valid; the others need a score of at least ``MIN_SCORE``. If a proposal of a
-base kind fails, a narrower expression searches inside it, so two card numbers
-side by side are still found.
+valid; the others need a score of at least ``MIN_SCORE``. If a proposed card or
+phone number fails, every part of it that starts and ends with a group of digits
+may be one, so numbers side by side are still found.
 
 The expressions never rescan a long run of characters from each of its
 positions: they start only where a run starts or the last match ended.
@@ -23,6 +23,7 @@ MIN_SCORE = 0.5
 CUE_SCORE = 0.3
 #: Characters before a span in which a cue counts.
 CUE_REACH = 40
+_PARTS = "array<struct<start:bigint,end:bigint,value:string>>"
 _SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
 
@@ -62,13 +63,43 @@ def _always(value: Column) -> Column:
     return F.lit(True)
 
 
+def _card_parts(value: Column) -> Column:
+    """Card numbers in a run of digit groups, none overlapping: first those of four groups of four, then from left to right."""
+    fours = r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"
+
+    def from_group(start: Column) -> Column:
+        rest = F.substr(value, start + 1, F.lit(38))
+        sizes = (16, 15, 14, 13, 19, 18, 17)
+        found = F.array(*(F.regexp_extract(rest, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in sizes))
+        return F.transform(
+            F.filter(found, lambda x: (x != "") & passes_luhn(x)),
+            lambda x, i: F.struct((~x.rlike(fours)).alias("other"), start.alias("start"), i.alias("rank"), (start + F.length(x)).alias("end"), x.alias("value")),
+        )
+
+    groups = F.filter(F.sequence(F.lit(0), F.length(value)), lambda i: (i == 0) | F.substr(value, i, F.lit(1)).isin(" ", "-"))
+    every = F.array_sort(F.flatten(F.transform(groups, from_group)))
+    part = lambda x: F.struct(x["start"].cast("long").alias("start"), x["end"].cast("long").alias("end"), x["value"].alias("value"))
+    free = lambda kept, x: ~F.exists(kept, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    kept = F.aggregate(every, F.array().cast(_PARTS), lambda kept, x: F.when(free(kept, x), F.concat(kept, F.array(part(x)))).otherwise(kept))
+    return F.when(F.length(_digits(value)) > 13, F.array_sort(kept)).otherwise(F.array().cast(_PARTS))
+
+
+def _phone_part(value: Column) -> Column:
+    """The phone number that a run of digit groups starts with: in the form +1 (234) 567-8901,
+    or else as many groups as can belong to it, up to a blank if possible."""
+    digits = r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}"
+    found = F.regexp_extract(value, rf"^(?:\+[0-9]{{1,3}}[\x20-]\([0-9]{{1,4}}\)[\x20-][0-9]{{3}}[\x20-][0-9]{{4}}|{digits}(?=\x20)|{digits}(?![0-9]))", 0)
+    part = F.struct(F.lit(0).cast("long").alias("start"), F.length(found).cast("long").alias("end"), found.alias("value"))
+    return F.when(found != "", F.array(part)).otherwise(F.array().cast(_PARTS))
+
+
 @dataclass(frozen=True)
 class Detector:
     kind: str
     pattern: str
     valid: Callable[[Column], Column] = _always
     base: bool = False
-    within: str | None = None
+    parts: Callable[[Column], Column] | None = None
     score: float = 0.6
     cues: str = ""
 
@@ -76,14 +107,8 @@ class Detector:
 DETECTORS = (
     Detector("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True, score=0.9),
     Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address_parts, base=True, cues="ip|address|host|server"),
-    Detector(
-        "card", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, base=True, within=r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
-        score=0.8, cues="card|visa|credit|debit|payment",
-    ),
-    Detector(
-        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_digits, base=True, within=r"\+[0-9]{1,3}[\x20-]\([0-9]{1,4}\)[\x20-][0-9]{3}[\x20-][0-9]{4}",
-        cues="phone|call|tel|mobile|fax",
-    ),
+    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, base=True, parts=_card_parts, score=0.8, cues="card|visa|credit|debit|payment"),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_digits, base=True, parts=_phone_part, cues="phone|call|tel|mobile|fax"),
     Detector("iban", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])", passes_mod97, score=0.9),
     Detector("secret", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])", score=0.3, cues="token|secret|password|passwd|key"),
     Detector("identity", r"(?<![0-9A-Za-z])[A-Z]{1,2}[0-9]{6,9}(?![0-9A-Za-z])", score=0.3, cues="passport|licence|license|identity"),
@@ -112,13 +137,11 @@ def _all(text: Column, pattern: str) -> Column:
 
 
 def _rescued(detector: Detector, spans: Column) -> Column:
-    """Valid spans that the narrower expression finds inside refused ones."""
+    """Valid parts of refused spans."""
 
     def inside(span: Column) -> Column:
-        found = _located(span["value"], _all(span["value"], detector.within), detector.within)
-        valid = F.filter(found, lambda x: detector.valid(x["value"]))
         return F.transform(
-            valid,
+            detector.parts(span["value"]),
             lambda x: F.struct(
                 (span["start"] + x["start"]).alias("start"), (span["start"] + x["end"]).alias("end"), x["value"].alias("value"), span["before"].alias("before")
             ),
@@ -152,7 +175,7 @@ def with_spans(docs: DataFrame, text: str = "text", out: str = "found") -> DataF
         found = F.col(spans.format(d.kind))
         kept = F.transform(F.filter(found, lambda x: d.valid(x["value"])), scored)
         fields.append((kept if d.base else F.filter(kept, lambda x: x["score"] >= MIN_SCORE)).alias(d.kind))
-        if d.within:
+        if d.parts:
             fields.append(F.transform(_rescued(d, found), scored).alias(f"{d.kind}_more"))
     temporary = [name.format(d.kind) for d in DETECTORS for name in (matches, spans)]
     return df.withColumn(out, F.struct(*fields)).drop(*temporary)
@@ -184,9 +207,16 @@ def masked(docs: DataFrame, text: str = "text") -> DataFrame:
         tag = F.lit(f"<{d.kind.upper()}>")
 
         def inside(match: Column) -> Column:
-            if not d.within:
+            if not d.parts:
                 return match
-            return _replaced(match, _all(match, d.within), d.within, lambda x, _: F.when(d.valid(x), tag).otherwise(x))
+            start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+            upto = lambda state, end: F.concat(state["text"], F.substr(match, (state["at"] + 1).cast("int"), (end - state["at"]).cast("int")))
+            return F.aggregate(
+                d.parts(match),
+                start,
+                lambda state, x: F.struct(x["end"].alias("at"), F.concat(upto(state, x["start"]), tag).alias("text")),
+                lambda state: upto(state, F.length(match)),
+            )
 
         def masked_match(match: Column, gap: Column) -> Column:
             good = d.valid(match)
@@ -203,7 +233,7 @@ def document_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document of a corpus folder."""
     docs = with_spans(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).drop("text")
     base = [d.kind for d in DETECTORS if d.base]
-    every = [name for d in DETECTORS for name in (d.kind, *([f"{d.kind}_more"] if d.within else []))]
+    every = [name for d in DETECTORS for name in (d.kind, *([f"{d.kind}_more"] if d.parts else []))]
     return docs.select(
         "doc_id",
         *(F.size(F.col("found")[kind]).cast("long").alias(f"n_{kind}") for kind in base),

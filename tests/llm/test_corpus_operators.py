@@ -82,6 +82,18 @@ def test_personal_data_positions_and_masking(spark):
     assert masked[1] == "<CARD> then <PHONE> <IP>" and masked[2] == texts[2] and masked[3] is None
 
 
+def test_numbers_that_run_into_others_are_found_and_masked(spark):
+    # Made-up phone numbers and the card numbers that payment services give out for tests.
+    texts = {
+        "call +44 20 7946 0958 12.05.2024": ("phone_more", ["+44 20 7946 0958"], "call <PHONE> 12.05.2024"),
+        "3782 822463 10005 20240512": ("card_more", ["3782 822463 10005"], "<CARD> 20240512"),
+        "77 4111 1111 1111 1111 378282246310005": ("card_more", ["4111 1111 1111 1111", "378282246310005"], "77 <CARD> <CARD>"),
+    }
+    spans = {r.text: personal_spans(r.found) for r in personal_data.with_spans(table(spark, texts)).collect()}
+    assert {text: spans[text].get(kind) for text, (kind, _, _) in texts.items()} == {text: values for text, (_, values, _) in texts.items()}
+    assert [r.text for r in personal_data.masked(table(spark, texts)).orderBy("doc_id").collect()] == [x[2] for x in texts.values()]
+
+
 def personal_spans(found):
     return {kind: [x.value for x in spans] for kind, spans in found.asDict().items() if spans}
 
