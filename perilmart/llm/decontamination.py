@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from perilmart.llm.wording import rows_where
 
 WIDTH = 5
-RADIUS = 15
+#: Bits in which fingerprints may differ, wide enough for near copies with other words at one end.
+RADIUS = 26
 #: Items' shingles looked for in one pass over the documents; more take more passes.
 SHINGLES_PER_PASS = 50_000
 

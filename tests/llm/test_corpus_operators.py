@@ -179,6 +179,13 @@ def test_quotations_found_and_clean_texts_left(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 3, 4, 5] and left.columns == ["doc_id", "text"]
 
 
+def test_quotations_with_distant_fingerprints_are_found(spark):
+    start = "old to to the stones mill past an sea ran stones mill over sea over ran the river ran stones"
+    items = spark.createDataFrame([(1, f"{start} the the")], "item_id long, text string")
+    found = decontamination.quoted_items(table(spark, [f"{start} wide birds"]), items).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(0, 1, 0.8)]
+
+
 def test_language_model_tells_texts_it_has_not_seen(spark):
     rng = np.random.default_rng(2)
     sounds = {"aa": ["la", "mi", "so"], "bb": ["kr", "og", "ub"], "cc": ["ixe", "que", "zo"]}
