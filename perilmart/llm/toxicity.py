@@ -1,7 +1,7 @@
 """Toxic texts told by how well their words compress.
 
-Two zstandard dictionaries are trained: one on ordinary texts, one on wording
-that toxic texts repeat and ordinary ones lack. Every window (a word with the
+Two zstandard dictionaries are trained: one on ordinary texts, one on toxic texts
+without the words that ordinary ones use as well or that only one text has. Every window (a word with the
 blanks around it) is compressed with both, followed by a filler that both
 dictionaries hold, so that even a short window is coded by matches. It counts as toxic if the toxic dictionary
 covers it in few bytes and the ordinary one needs clearly more; both limits are
@@ -12,7 +12,6 @@ toxic windows is toxic.
 from __future__ import annotations
 
 import math
-import random
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,8 +26,8 @@ from perilmart.llm.labelled import balanced_sample, id_remainder
 
 #: Labelled texts of each kind that training uses.
 TEXTS_PER_LABEL = 1500
-#: Share of toxic texts that a telling word is in, and how many times the ordinary share that must be.
-TELLING_SHARE, TELLING_RATIO = 0.02, 20
+#: Toxic texts that a telling word is in at least, and how many times its share of ordinary texts its share of toxic ones must be.
+TELLING_TEXTS, TELLING_RATIO = 2, 20
 #: Toxic windows of a text beyond which more make no difference.
 MOST_WINDOWS = 4
 #: Words whose verdict a process remembers.
@@ -125,12 +124,12 @@ def train(samples: list[tuple[int, list[str]]], prior: float) -> ToxicityModel:
     if not texts[0] or not texts[1]:
         return ToxicityModel(b" " * 8, b" " * 8, chances=(prior,) * (MOST_WINDOWS + 1))
     found = {label: Counter(word for words in texts[label] for word in words) for label in (0, 1)}
-    share = lambda word, label, more=0.0: (found[label][word] + more) / len(texts[label])
-    telling = sorted(w for w in found[1] if share(w, 1) >= TELLING_SHARE and share(w, 1) >= TELLING_RATIO * share(w, 0, 0.5)) or ["-"]
-    draw = random.Random(5)
+    share = lambda word, label: found[label][word] / len(texts[label])
+    telling = {w for w, n in found[1].items() if n >= TELLING_TEXTS and share(w, 1) >= TELLING_RATIO * share(w, 0)}
+    toxic = [[w for w in words if w in telling] for words in texts[1]]
     plain = ToxicityModel(
         _dictionary([_window(words[i : i + 20]) for words in texts[0] for i in range(0, len(words), 20)], 16_384),
-        _dictionary([_window(draw.sample(telling, min(8, len(telling)))) for _ in range(4000)], 4_096),
+        _dictionary([_window(words) for words in toxic if words] or [b"-"], 16_384),
     )
     lengths = {word: plain.lengths(word) for word in found[0] | found[1]}
     counted = {label: [[lengths[w] for w in words] for words in texts[label]] for label in (0, 1)}

@@ -210,6 +210,15 @@ def test_toxicity_model_on_made_up_insults(spark):
     assert toxicity.train([], 0.25).score("anything") == 0.25
 
 
+def test_toxicity_model_learns_rare_insults():
+    # Invented words stand in for insults; each is in three of 300 toxic texts.
+    rng = np.random.default_rng(3)
+    plain = lambda: " ".join("".join(rng.choice(["ta", "re", "on", "li", "se"], 3)) for _ in range(40))
+    insults = ["".join(rng.choice(["grum", "worp", "fizz", "snark", "blug", "quib", "zomp", "vak"], 4)) for _ in range(100)]
+    model = toxicity.train([(0, plain().split()) for _ in range(300)] + [(1, [*plain().split(), x]) for x in insults * 3], 0.5)
+    assert sum(model.score(f"{plain()} {x}") > 0.5 for x in insults) >= 90 and model.score(plain()) < 0.5
+
+
 def test_rule_ensemble_learns_a_conjunction(spark):
     rng = np.random.default_rng(4)
     values = rng.random((400, len(quality_rules.FEATURES)))
