@@ -2,22 +2,21 @@
 
 Dense keys in order of first appearance are the one place where a star load
 depends on row order. A global ``row_number()`` would send every row through
-one task, so :func:`dense_keys` numbers rows inside ordinal buckets of about
-equal size and adds each bucket's offset from a running total of bucket sizes.
-The offsets table has one row per bucket and the bucket count is fixed on the
-driver from the row count, so broadcasting it is bounded by construction.
+one task, so :func:`dense_keys` sorts the rows into ranges, writes each range
+with the place of its rows in it, and adds the number of rows in the ranges
+before. Only one count per range reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+from ..session import written
 
 
 def first_appearance(df: DataFrame, columns: Sequence[str], ordinal: str) -> DataFrame:
@@ -26,37 +25,23 @@ def first_appearance(df: DataFrame, columns: Sequence[str], ordinal: str) -> Dat
     return df.groupBy(*columns).agg(F.min(ordinal).alias(ordinal))
 
 
-def dense_keys(
-    df: DataFrame, ordinal: str, key: str, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataFrame:
-    """Add ``key`` = 0..n-1 in ascending order of the unique ``ordinal``.
+def dense_keys(df: DataFrame, ordinal: str, key: str, first: int = 0, ranges: int | None = None) -> DataFrame:
+    """Add ``key`` = ``first``, ``first`` + 1, ... in ascending order of the unique ``ordinal``.
 
-    Two small aggregates (the count, then quantiles of the ordinal) cut the rows
-    into buckets of about ``rows_per_bucket``, wherever the ordinals lie. A
-    row_number window numbers each bucket, and a broadcast join adds the
-    buckets' offsets. The keys do not depend on where the cuts fall, so a
-    recomputed task yields the same keys.
+    The rows are written once, in ``ranges`` files (by default as many as their
+    size calls for). The keys do not depend on where the ranges are cut.
     """
-    n = df.count()
-    if not n:
-        return df.withColumn(key, F.lit(None).cast("long"))
-    buckets = 1 + math.ceil(n / rows_per_bucket)
-    place = df.withColumn("_place", F.col(ordinal).cast("double"))
-    shares = [i / buckets for i in range(1, buckets)]
-    cuts = place.agg(F.percentile_approx("_place", shares, max(10_000, 10 * buckets))).first()[0]
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol="_bucket")
-    bucketed = ranges.transform(place).drop("_place")
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
-    )
-    local = Window.partitionBy("_bucket").orderBy(ordinal)
-    numbered = bucketed.withColumn("_local", F.row_number().over(local) - 1)
+    ordered = df.repartitionByRange(*([ranges] if ranges else []), ordinal).sortWithinPartitions(ordinal)
+    # The upper bits of this id are the range, the lower 33 the place in it.
+    rows = written(ordered.withColumn("_place", F.monotonically_increasing_id()), "keyed")
+    counts = sorted(rows.groupBy(F.shiftright("_place", 33).alias("range")).count().collect())
+    starts = accumulate((n for _, n in counts), initial=first)
+    offsets = pa.table({"_range": [r for r, _ in counts], "_start": list(starts)[: len(counts)]}, pa.schema([("_range", pa.int64()), ("_start", pa.int64())]))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(key, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_offset", "_local")
+        rows.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), F.shiftright("_place", 33) == F.col("_range"))
+        .withColumn(key, F.col("_start") + place)
+        .drop("_place", "_range", "_start")
     )
 
 
@@ -101,3 +86,10 @@ def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out evenly over the session's shuffle partitions, so that
     work on each row does not depend on how the input was split into files."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """A table scan with at least as many partitions as a shuffle has: as it is
+    if its files are already cut that finely, or else dealt out."""
+    wanted = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted)

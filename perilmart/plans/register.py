@@ -69,8 +69,9 @@ def split_register(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows together are the whole input. Both are lazy filters of one scan.
     """
     reason = quarantine_reason(raw)
-    aside = [type_register(raw.filter(reason == x)).withColumn("reason", F.lit(x)) for x in ("blank", "note")]
-    return type_register(raw.filter(reason.isNull())), aside[0].unionAll(aside[1])
+    # Typing leaves the category as it is, so notes are still told from blank rows.
+    aside = type_register(raw.filter(reason.isNotNull()))
+    return type_register(raw.filter(reason.isNull())), aside.withColumn("reason", quarantine_reason(aside))
 
 
 def clean_register(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,11 @@ from ..functions.money import add_present
 from ..functions.places import alias_rules, parse_place_compat
 from ..operators.audit import foreign_key_violations, primary_key_violations
 from ..operators.keys import dense_keys, first_appearance, lookup_lowest_key, spread
-from ..session import job_dir, shared_dir
-from ..sources.tables import Mart, load_mart, province_aliases
-from .register import split_register
+from ..session import job_dir, shared_dir, written
+from ..sources.tables import MART_TABLES, Mart, load_mart, province_aliases, raw_register
+from .register import clean_register, split_register
+
+T = TypeVar("T")
 
 DATE_TUPLE = ["day", "week", "month", "year"]
 LOCATION_TUPLE = ["city", "province", "country", "canada"]
@@ -90,8 +95,8 @@ def build_dim_location(prepared: DataFrame) -> DataFrame:
     return dense_keys(members, "source_row_id", "location_key").select("location_key", *LOCATION_TUPLE)
 
 
-def build_dim_date(prepared: DataFrame) -> DataFrame:
-    """Dates of both roles, stacked start-then-end, keyed by first appearance.
+def date_members(prepared: DataFrame) -> DataFrame:
+    """Dates of both roles, stacked start-then-end, with ``ord``, the place of their first appearance.
 
     Distinct dates are bounded by the calendar, so the stacked rows collapse
     to a few tens of thousands in the first (partial) aggregate.
@@ -105,10 +110,12 @@ def build_dim_date(prepared: DataFrame) -> DataFrame:
         )
     )
     per_date = stacked.groupBy("d").agg(F.min("ord").alias("ord"))
-    attrs = date_attributes(F.col("d"))
-    tuples = per_date.select("ord", *[v.alias(k) for k, v in attrs.items()])
-    members = first_appearance(tuples, S.DATE_ATTRIBUTES, "ord")
-    return dense_keys(members, "ord", "date_key").select("date_key", *S.DATE_ATTRIBUTES)
+    tuples = per_date.select("ord", *[v.alias(k) for k, v in date_attributes(F.col("d")).items()])
+    return first_appearance(tuples, S.DATE_ATTRIBUTES, "ord")
+
+
+def build_dim_date(prepared: DataFrame) -> DataFrame:
+    return dense_keys(date_members(prepared), "ord", "date_key").select("date_key", *S.DATE_ATTRIBUTES)
 
 
 def build_dim_disaster(prepared: DataFrame) -> DataFrame:
@@ -203,10 +210,11 @@ def resolve_costs(prepared: DataFrame, dim_costs: DataFrame) -> DataFrame:
 def build_fact(prepared: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per prepared row: six resolved keys, two placeholder keys
     and three measures; ``event_key`` is the register row."""
-    out = resolve_dates(prepared, dims["date"])
+    # The summary comes first, so no later join carries the comments.
+    out = resolve_summary(prepared, dims["summary"]).drop("comments", "summary")
+    out = resolve_dates(out, dims["date"])
     out = resolve_location(out, dims["location"])
     out = resolve_disaster(out, dims["disaster"])
-    out = resolve_summary(out, dims["summary"])
     out = resolve_costs(out, dims["costs"])
     return out.select(
         F.col("source_row_id").alias("event_key"),
@@ -222,13 +230,23 @@ def build_fact(prepared: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def side_by_side(jobs: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """The results of jobs that do not need each other, run at the same time."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: job.result() for name, job in running.items()}
+
+
 def build_dimensions(spark: SparkSession, prepared: DataFrame) -> dict[str, DataFrame]:
+    builders = {
+        "date": build_dim_date,
+        "location": build_dim_location,
+        "disaster": build_dim_disaster,
+        "summary": build_dim_summary,
+        "costs": build_dim_costs,
+    }
     return {
-        "date": build_dim_date(prepared),
-        "location": build_dim_location(prepared),
-        "disaster": build_dim_disaster(prepared),
-        "summary": build_dim_summary(prepared),
-        "costs": build_dim_costs(prepared),
+        **side_by_side({name: lambda build=build: build(prepared) for name, build in builders.items()}),
         "population_statistics": placeholder_dimension(spark, "pop_stats_key"),
         "weather_info": placeholder_dimension(spark, "weather_key"),
     }
@@ -260,17 +278,16 @@ class LoadResult:
 
 
 def _prepared_from_register(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
-    from ..sources.tables import raw_register
-
-    clean, quarantine = split_register(spread(raw_register(spark, root)))
+    raw = raw_register(spark, root)
     rules = alias_rules(province_aliases(spark, root), later_rule_wins=True)
-    return prepare(clean, rules), quarantine, rules
+    return prepare(clean_register(spread(raw)), rules), split_register(raw)[1], rules
 
 
-def _written_mart(spark: SparkSession, *folders: str) -> Mart:
+def written_mart(spark: SparkSession, *folders: str) -> Mart:
     """The mart of a load's folder and those of batches appended to it, which lack the placeholder tables."""
     appended = {attr: folders[:1] if attr in ("population", "weather") else folders for attr in MART_FILES}
-    return Mart(**{attr: spark.read.parquet(*(os.path.join(x, MART_FILES[attr]) for x in where)) for attr, where in appended.items()})
+    paths = {attr: [os.path.join(folder, MART_FILES[attr]) for folder in where] for attr, where in appended.items()}
+    return Mart(**{attr: spark.read.schema(MART_TABLES[attr][1]).parquet(*where) for attr, where in paths.items()})
 
 
 def _audit(mart: Mart) -> None:
@@ -288,49 +305,48 @@ def stage_mart_to(spark: SparkSession, root: str, out_dir: str, stop_after: int
     load log once both key audits come back empty. :func:`current_mart` names
     the last committed load, so a rerun replaces a stopped or older load whole,
     readers never see half a mart, and nothing is deleted. The prepared register
-    is persisted once to the shared folder so it is derived a single time.
+    is written once to the shared folder so it is derived a single time.
     """
     shared_dir(spark)
     log_dir, load = out_dir, f"load-{uuid.uuid4().hex[:12]}"
     out_dir = os.path.join(log_dir, load)
-    _log_load(spark, log_dir, load, "started")
+    log_load(spark, log_dir, load, "started")
     unfinished = interrupted_loads(spark, log_dir) - 1
     prepared, quarantine, _ = _prepared_from_register(spark, root)
-    prepared = prepared.checkpoint(eager=True)
     quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
+    prepared = written(prepared, "prepared")
     dims = build_dimensions(spark, prepared)
-    written = 0
-    for attr, file_name in MART_FILES.items():
-        if attr == "fact":
-            continue
-        dim_name = file_name if attr in ("population", "weather") else attr
-        dims[dim_name].write.parquet(os.path.join(out_dir, file_name))
-        written += 1
-        if stop_after is not None and written >= stop_after:
-            raise LoadInterrupted(f"stopped after {written} tables")
+    names = {attr: name for attr, name in list(MART_FILES.items())[:stop_after] if attr != "fact"}
+    by_attr = {attr: dims[name if attr in ("population", "weather") else attr] for attr, name in names.items()}
+    side_by_side({a: lambda a=a: by_attr[a].write.parquet(os.path.join(out_dir, names[a])) for a in names})
+    if stop_after is not None:
+        raise LoadInterrupted(f"stopped after {len(names)} tables")
     stored = {
         k: spark.read.parquet(os.path.join(out_dir, MART_FILES[k]))
         for k in ("date", "location", "disaster", "summary", "costs")
     }
     build_fact(prepared, stored).write.parquet(os.path.join(out_dir, MART_FILES["fact"]))
-    mart = _written_mart(spark, out_dir)
+    mart = written_mart(spark, out_dir)
     _audit(mart)
-    counts = {file_name: getattr(mart, attr).count() for attr, file_name in MART_FILES.items()}
-    _log_load(spark, log_dir, load, "committed")
+    counts = side_by_side({file_name: getattr(mart, attr).count for attr, file_name in MART_FILES.items()})
+    log_load(spark, log_dir, load, "committed")
     return LoadResult(out_dir, counts, unfinished)
 
 
-def _log_load(spark: SparkSession, out_dir: str, load: str, status: str) -> None:
-    entry = spark.createDataFrame([(load, status)], "load string, status string").withColumn("at", F.current_timestamp())
-    entry.write.mode("append").parquet(os.path.join(out_dir, "_load_log"))
+def log_load(spark: SparkSession, out_dir: str, load: str, status: str, batch: str | None = None, events: int = 0, set_aside: int = 0) -> None:
+    """Enter a load in the log of a mart folder: the batch that it took in, its new events and the rows set aside."""
+    entry = {"load": load, "status": status, "batch": batch, "events": events, "set_aside": set_aside}
+    kinds = {"events": "long", "set_aside": "long"}
+    row = spark.range(0, 1, 1, 1).select(*(F.lit(v).cast(kinds.get(k, "string")).alias(k) for k, v in entry.items()), F.current_timestamp().alias("at"))
+    row.write.mode("append").parquet(os.path.join(out_dir, "_load_log"))
 
 
 def interrupted_loads(spark: SparkSession, out_dir: str) -> int:
-    """Loads into a mart folder that started after its last commit."""
+    """Loads into a mart folder that started after its last commit and never ended."""
     log = spark.read.parquet(os.path.join(out_dir, "_load_log"))
-    started = log.filter(F.col("status") == "started")
     last = log.filter(F.col("status") == "committed").agg(F.max("at")).first()[0]
-    return started.filter(F.col("at") > F.lit(last)).count() if last else started.count()
+    loads = log.groupBy("load").agg(F.min("at").alias("at"), F.bool_and(F.col("status") == "started").alias("open"))
+    return loads.filter(F.col("open") & (F.lit(last).isNull() | (F.col("at") > F.lit(last)))).count()
 
 
 def current_mart(spark: SparkSession, out_dir: str) -> str | None:
@@ -340,38 +356,20 @@ def current_mart(spark: SparkSession, out_dir: str) -> str | None:
     return load and os.path.join(out_dir, load)
 
 
+def mart_loads(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of the last committed load into a mart folder and of the batches appended to it since."""
+    log = spark.read.parquet(os.path.join(out_dir, "_load_log")).filter(F.col("status").isin("committed", "appended"))
+    loads = log.orderBy("at").collect()
+    last = max((i for i, entry in enumerate(loads) if entry["status"] == "committed"), default=len(loads))
+    return [os.path.join(out_dir, entry["load"]) for entry in loads[last:]]
+
+
 def read_mart(spark: SparkSession, out_dir: str) -> Mart:
     """The last committed load into a mart folder, with the batches appended to it since."""
-    log = spark.read.parquet(os.path.join(out_dir, "_load_log")).filter("status != 'started'").orderBy("at").collect()
-    last = max((i for i, entry in enumerate(log) if entry["status"] == "committed"), default=None)
-    if last is None:
+    loads = mart_loads(spark, out_dir)
+    if not loads:
         raise FileNotFoundError(f"no committed load in {out_dir}")
-    return _written_mart(spark, *(os.path.join(out_dir, entry["load"]) for entry in log[last:]))
-
-
-def append_to_mart(spark: SparkSession, root: str, out_dir: str) -> LoadResult:
-    """Append the register of ``root``, a later batch, to the mart in ``out_dir``.
-
-    Events that the mart already holds are left out, so appending a batch again
-    adds nothing. The new members and facts become part of the mart only when
-    both key audits of the whole are empty; a stopped append leaves it as it was.
-    """
-    shared_dir(spark)
-    mart = read_mart(spark, out_dir)
-    loaded = mart.fact.select(F.col("event_key").alias("source_row_id"))
-    prepared = _prepared(spark, root).join(loaded, "source_row_id", "left_anti").checkpoint(eager=True)
-    load = f"append-{uuid.uuid4().hex[:12]}"
-    folder = os.path.join(out_dir, load)
-    counts = {}
-    for attr, rows in append_batch(spark, mart, prepared).items():
-        path = os.path.join(folder, MART_FILES[attr])
-        rows.write.parquet(path)
-        counts[MART_FILES[attr]] = spark.read.parquet(path).count()
-    before = {attr: getattr(mart, attr) for attr in MART_FILES}
-    added = {attr: spark.read.parquet(os.path.join(folder, MART_FILES[attr])) for attr in MART_FILES if MART_FILES[attr] in counts}
-    _audit(Mart(**{attr: rows.unionByName(added[attr]) if attr in added else rows for attr, rows in before.items()}))
-    _log_load(spark, out_dir, load, "appended")
-    return LoadResult(folder, counts)
+    return written_mart(spark, *loads)
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -407,7 +405,7 @@ def build_dim_costs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    prepared = _prepared(spark, root).checkpoint(eager=True)
+    prepared = written(_prepared(spark, root), "prepared")
     return build_fact(prepared, build_dimensions(spark, prepared))
 
 
@@ -463,100 +461,6 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return foreign_key_violations(mart.fact, mart.dimensions())
 
 
-def _next_keys(members: DataFrame, existing: DataFrame, key: str, ordinal: str = "source_row_id") -> DataFrame:
-    """Key new members after the largest existing key, in order of first appearance."""
-    top = existing.agg(F.max(key)).first()[0]
-    start = -1 if top is None else int(top)
-    keyed = dense_keys(members, ordinal, "_new")
-    return keyed.withColumn(key, (F.col("_new") + F.lit(start + 1)).cast("long")).drop("_new")
-
-
-def _unseen(candidates: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
-    """Candidate tuples absent from ``existing`` (null equal to null)."""
-    cond = None
-    known = existing.select(*[F.col(c).alias(f"_old_{c}") for c in columns]).distinct()
-    for c in columns:
-        term = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        cond = term if cond is None else cond & term
-    return candidates.join(known, cond, "left_anti")
-
-
-def append_batch(spark: SparkSession, mart: Mart, prepared: DataFrame) -> dict[str, DataFrame]:
-    """New dimension members and facts for a later register batch.
-
-    Members already in the mart are reused; new ones get keys after the
-    largest key in use, in order of first appearance in the batch. Facts
-    resolve their keys against the existing plus the new members with the
-    same first-match rules as a full load. Returns the rows to append.
-    """
-    date_tuple = list(S.DATE_ATTRIBUTES)
-    stacked = prepared.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("source_row_id").alias("ord"), F.col("start_date").alias("d")),
-                F.struct((F.col("source_row_id") + F.lit(ROLE_SHIFT)).alias("ord"), F.col("end_date").alias("d")),
-            )
-        )
-    )
-    dates = stacked.groupBy("d").agg(F.min("ord").alias("ord"))
-    date_rows = dates.select("ord", *[v.alias(k) for k, v in date_attributes(F.col("d")).items()])
-    new_dates = _unseen(first_appearance(date_rows, date_tuple, "ord"), mart.date, date_tuple)
-    new = {
-        "date": _next_keys(new_dates, mart.date, "date_key", "ord").select("date_key", *date_tuple),
-        "location": _next_keys(
-            _unseen(first_appearance(prepared, LOCATION_TUPLE, "source_row_id"), mart.location, LOCATION_TUPLE),
-            mart.location,
-            "location_key",
-        ).select("location_key", *LOCATION_TUPLE),
-        "disaster": _next_keys(
-            _unseen(first_appearance(prepared, DISASTER_TUPLE, "source_row_id"), mart.disaster, DISASTER_TUPLE),
-            mart.disaster,
-            "disaster_key",
-        ).select("disaster_key", *DISASTER_TUPLE),
-        "costs": _next_keys(
-            _unseen(first_appearance(prepared, S.COST_COLUMNS, "source_row_id"), mart.costs, S.COST_COLUMNS),
-            mart.costs,
-            "costs_key",
-        ).select("costs_key", *S.COST_COLUMNS),
-        "summary": _next_keys(
-            prepared.select("source_row_id", "summary", "keyword1", "keyword2", "keyword3"), mart.summary, "summary_key"
-        ).select("summary_key", "summary", "keyword1", "keyword2", "keyword3"),
-    }
-    combined = {
-        "date": mart.date.unionByName(new["date"]),
-        "location": mart.location.unionByName(new["location"]),
-        "disaster": mart.disaster.unionByName(new["disaster"]),
-        "summary": mart.summary.unionByName(new["summary"]),
-        "costs": mart.costs.unionByName(new["costs"]),
-    }
-    new["fact"] = build_fact(prepared, combined)
-    return new
-
-
-def append_register_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Append the register of ``root`` to the mart of ``root`` as a later batch.
-
-    The appended members and facts are written with append mode to a new
-    folder under the shared folder (the source warehouse is read-only here);
-    returns per table the rows before, the rows appended and the rows after.
-    """
-    shared_dir(spark)
-    mart = load_mart(spark, root)
-    prepared = _prepared(spark, root).checkpoint(eager=True)
-    new = append_batch(spark, mart, prepared)
-    out_dir = job_dir(spark, "append")
-    existing = {"date": mart.date, "location": mart.location, "disaster": mart.disaster,
-                "summary": mart.summary, "costs": mart.costs, "fact": mart.fact}
-    counts = []
-    for name in ("date", "location", "disaster", "summary", "costs", "fact"):
-        path = os.path.join(out_dir, name)
-        new[name].write.mode("append").parquet(path)
-        appended = spark.read.parquet(path).count()
-        before = existing[name].count()
-        counts.append((name, before, appended, before + appended))
-    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_appended long, rows_after long")
-
-
 # Reference SQL (DuckDB dialect) over the warehouse tables, used by the tests.
 
 _DIMENSION_KEYS = {

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from perilmart import schema as S
 from perilmart.operators.audit import foreign_key_violations, primary_key_violations
 from perilmart.operators.keys import dense_keys
-from perilmart.plans import register, staging
-from perilmart.sources.tables import load_mart, province_aliases, raw_register
+from perilmart.plans import batches, register, staging
+from perilmart.functions.places import alias_rules
+from perilmart.sources.tables import Mart, load_mart, province_aliases, raw_register
 
 from .conftest import duck_rows, same_rows, spark_rows
 
@@ -43,7 +44,7 @@ def prepared(spark, rows):
 def test_dense_keys_match_row_number(spark, outlier):
     """Also where one ordinal lies far from all others."""
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3 + F.when(F.col("id") == 4321, outlier).otherwise(0)).alias("ord"))
-    keyed = dense_keys(df, "ord", "k", rows_per_bucket=300)
+    keyed = dense_keys(df, "ord", "k", ranges=17)
     expected = df.select("ord", (F.row_number().over(Window.orderBy("ord")) - 1).alias("k"))
     assert sorted(spark_rows(keyed.select("ord", "k"))) == sorted(spark_rows(expected))
 
@@ -188,9 +189,9 @@ def test_later_batch_is_appended_once(spark, odd, tmp_path):
         province_aliases(spark, odd).write.parquet(str(tmp_path / name / "province_alias.parquet"))
     mart_dir = str(tmp_path / "mart")
     staging.stage_mart_to(spark, str(tmp_path / "first"), mart_dir)
-    appended = staging.append_to_mart(spark, str(tmp_path / "second"), mart_dir)
+    appended = batches.append_to_mart(spark, str(tmp_path / "second"), mart_dir)
     assert appended.counts["fact_table"] == appended.counts["summary"] > 0
-    assert set(staging.append_to_mart(spark, str(tmp_path / "second"), mart_dir).counts.values()) == {0}
+    assert set(batches.append_to_mart(spark, str(tmp_path / "second"), mart_dir).counts.values()) == {0}
 
     mart = staging.read_mart(spark, mart_dir)
     assert mart.fact.count() == mart.fact.select("event_key").distinct().count() == register.read_clean_register(spark, odd).count()
@@ -201,3 +202,49 @@ def test_later_batch_is_appended_once(spark, odd, tmp_path):
         x.fact.join(x.location, "location_key", "left").select("event_key", "city", "province", "country", "fatalities") for x in (mart, whole)
     ]
     assert places[0].exceptAll(places[1]).count() == 0 and places[1].exceptAll(places[0]).count() == 0
+
+
+REGISTER_EVENTS_SQL = (
+    "SELECT source_row_id, fatalities, injured, evacuated FROM event_register WHERE NOT ("
+    + " AND ".join(f"{c} IS NULL" for c in S.REGISTER_DATA_COLUMNS)
+    + ") AND NOT coalesce(starts_with(event_category, 'Note:'), false)"
+)
+
+
+def test_any_split_into_batches_gives_the_same_events(spark, odd, tmp_path):
+    raw = raw_register(spark, odd)
+    rules = alias_rules(province_aliases(spark, odd))
+    by_year = batches.incremental_mart_load(spark, odd).collect()
+
+    staging.stage_mart_to(spark, odd, str(tmp_path / "whole"))
+    whole = batches.described_facts(staging.read_mart(spark, str(tmp_path / "whole"))).collect()
+    assert len(by_year) == len(whole) and set(by_year) == set(whole)
+
+    out = str(tmp_path / "mart")
+    thirds = [raw.filter(F.col("source_row_id") % 3 == i) for i in range(3)]
+    mart = None
+    for i, rows in enumerate([thirds[2], thirds[0], thirds[2].union(thirds[1])]):
+        earlier = mart and {x: getattr(mart, x).collect() for x in batches.MEMBERS}
+        result = batches.load_batch(spark, out, f"third {i}", rows, rules)
+        assert result.counts["fact_table"] == result.counts["summary"] > 0 and result.set_aside > 0
+        mart = staging.read_mart(spark, out)
+        assert not primary_key_violations(mart.dimensions()).count()
+        assert not foreign_key_violations(mart.fact, mart.dimensions()).count()
+        if earlier:  # Keys once given stay.
+            assert all(set(rows) <= set(getattr(mart, x).collect()) for x, rows in earlier.items())
+    # Overlapping and repeated batches add nothing twice, nor do they set aside a row again.
+    again = batches.load_batch(spark, out, "again", raw, rules)
+    assert not any(again.counts.values()) and not again.set_aside
+    assert set(batches.described_facts(staging.read_mart(spark, out)).collect()) == set(whole)
+    measures = mart.fact.select("event_key", "fatalities", "injured", "evacuated")
+    same_rows(spark_rows(measures), duck_rows(odd, REGISTER_EVENTS_SQL))
+
+
+def test_batch_that_breaks_a_key_is_refused(spark, odd, tmp_path):
+    out = str(tmp_path / "mart")
+    staging.stage_mart_to(spark, odd, out)
+    mart = staging.read_mart(spark, out)
+    keys = {name: getattr(mart, name).limit(1) for name in ("date", "location", "disaster", "costs", "summary")}
+    added = Mart(**keys, fact=mart.fact.limit(0), population=None, weather=None)
+    with pytest.raises(RuntimeError, match="reused"):
+        batches.audit_batch(mart, added, mart)
