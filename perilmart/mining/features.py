@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..functions.dates import date_attributes
+from ..functions.money import add_present
+from ..functions.places import parse_place_compat
 from ..operators.star import date_role
 from ..sources.tables import Mart
 
@@ -98,6 +101,22 @@ def mining_rows(features: DataFrame, extra_nominal: tuple[str, ...] = ()) -> Dat
     )
 
 
+def register_features(clean: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """The attributes of :func:`feature_table` but ``summary`` for register rows
+    that no mart holds; ``event_key`` is the row's number."""
+    place = parse_place_compat(F.col("place"), rules)
+    dates = {role: date_attributes(F.col(f"{role}_date")) for role in ("start", "end")}
+    payments = add_present(F.col("provincial_dfaa_payments"), F.col("provincial_department_payments"))
+    return clean.select(
+        F.col("source_row_id").alias("event_key"), *S.MEASURE_COLUMNS,
+        "estimated_total_cost", "normalized_total_cost", "federal_payments", payments.alias("provincial_payments"), "insurance_payments",
+        *(parts[c].alias(f"{role}_{c}") for role, parts in dates.items() for c in DATE_PARTS),
+        *(F.col(f"event_{level}").alias(f"disaster_{level}") for level in ("type", "subgroup", "group", "category")),
+        "magnitude", "utility_people_affected",
+        *(place[c].alias(c) for c in ("city", "province", "country", "canada")),
+    )
+
+
 def modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value of each column, ties to the smallest.
 

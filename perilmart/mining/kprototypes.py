@@ -4,28 +4,33 @@ Distance from a row to a centroid is the sum of squared differences of the
 scaled numerics plus 1 for each nominal that differs (null differs from every
 value). Centroids are numeric means and nominal modes of their members.
 
-Each round is one distributed job: rows are assigned to their nearest
-centroid in Arrow batches (a numpy distance matrix per batch; the k
-centroids travel with the function), and
-a two-step aggregate returns per cluster the member count, numeric means,
-nominal modes and a membership fingerprint. Only those k rows of statistics
-reach the driver. The prepared rows are checkpointed once, so every round
-starts from a flat lineage. The fit stops when no row changes cluster (the
+Nominal values are replaced once by numbers in the order of the values, so the
+rounds compare and count numbers, however long the texts are. Each round is one
+distributed job over the coded rows: a task assigns its rows to their nearest
+centroid in Arrow batches and returns, per cluster, sums and value counts, which
+Spark adds up. Only the k clusters' sizes, means, modes and a membership
+fingerprint reach the driver. The fit stops when no row changes cluster (the
 fingerprints of two consecutive rounds agree) or after ``max_iter`` rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.keys import dense_keys
+from ..session import written
 from .features import NUMERIC
 
 _FINGERPRINT_MOD = 1_000_003
+#: Rows that a task compares with all centroids at once.
+_SLICE = 2_000
 
 
 @dataclass
@@ -64,21 +69,22 @@ def _centroid_arrays(centroids: list[Centroid], nominal: tuple[str, ...]):
     return numeric, labels
 
 
+def _numeric_distance(x: np.ndarray, cx: np.ndarray) -> np.ndarray:
+    """A numeric pair with one side missing counts 1 (the range of a scaled attribute), both missing 0."""
+    diff = x[:, None, :] - cx[None, :, :]
+    x_missing = np.isnan(x)[:, None, :]
+    c_missing = np.isnan(cx)[None, :, :]
+    return np.where(x_missing | c_missing, np.where(x_missing & c_missing, 0.0, 1.0), diff * diff).sum(axis=2)
+
+
 def nearest(x: np.ndarray, labels: np.ndarray, cx: np.ndarray, clabels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centroid (ties to the lowest index) and its distance for a batch.
 
     ``x`` holds scaled numerics (NaN for null), ``labels`` nominal values
     (None for null); ``cx`` and ``clabels`` the same for the centroids. A
-    numeric pair with one side missing counts 1 (the range of a scaled
-    attribute), both missing 0; a nominal counts 1 unless both are equal and
-    present.
+    nominal counts 1 unless both are equal and present.
     """
-    diff = x[:, None, :] - cx[None, :, :]
-    sq = diff * diff
-    x_missing = np.isnan(x)[:, None, :]
-    c_missing = np.isnan(cx)[None, :, :]
-    sq = np.where(x_missing | c_missing, np.where(x_missing & c_missing, 0.0, 1.0), sq)
-    dist = sq.sum(axis=2)
+    dist = _numeric_distance(x, cx)
     if labels.shape[1]:
         present = pd.notna(labels)
         same = (labels[:, None, :] == clabels[None, :, :]) & present[:, None, :]
@@ -87,6 +93,12 @@ def nearest(x: np.ndarray, labels: np.ndarray, cx: np.ndarray, clabels: np.ndarr
     return best.astype("int32"), dist[np.arange(len(best)), best]
 
 
+def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The nearest centroid of rows whose nominals are numbers, -1 for null."""
+    same = (own[:, None, :] == codes[None, :, :]) & (own[:, None, :] >= 0)
+    return np.argmin(_numeric_distance(x, cx) + (~same).sum(axis=2), axis=1)
+
+
 def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...]) -> DataFrame:
     """Add ``cluster`` and ``distance`` with a vectorised (Arrow-batched)
     pandas UDF: each batch computes its n-by-k distance matrix in numpy. The
@@ -110,35 +122,78 @@ def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...])
     ).drop("_nearest")
 
 
-def _cluster_statistics(assigned: DataFrame, nominal: tuple[str, ...]) -> dict[int, dict]:
-    """Per cluster: size, fingerprint, numeric means and nominal modes."""
-    members_hash = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD))
+def code_rows(prepared: DataFrame, nominal: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """(rows with a number for each nominal, dictionary of ``attribute``, ``value`` and ``code``).
 
-    def part(name: str, s: Column = F.lit(None), d: Column = F.lit(None), h: Column = F.lit(None)) -> Column:
-        return F.struct(F.lit(name).alias("a"), s.cast("string").alias("s"), d.cast("double").alias("d"), h.cast("long").alias("h"))
-
-    parts = [part("", h=members_hash), *(part(n, d=F.col(n)) for n in NUMERIC), *(part(n, s=F.col(n)) for n in nominal)]
-    long = assigned.select("cluster", F.inline(F.array(*parts)))
-    counted = long.groupBy("cluster", "a", "s").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"), F.count("d").alias("cd"), F.sum("h").alias("sh")
+    Codes rise with the value within an attribute. A null has code -1. Each row
+    keeps a ``mark``, a hash of its key and values.
+    """
+    pairs = F.array(*(F.struct(F.lit(i).alias("attribute"), F.col(c).alias("value")) for i, c in enumerate(nominal)))
+    values = prepared.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
+    dictionary = written(dense_keys(values.withColumn("pair", F.struct("attribute", "value")), "pair", "code").drop("pair"), "nominal-values")
+    mark = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD)).alias("mark")
+    rows = prepared.select(mark, *NUMERIC, *nominal)
+    for i, c in enumerate(nominal):
+        codes = dictionary.filter(F.col("attribute") == i).select(F.col("value").alias(c), F.col("code").alias(f"code_{i}"))
+        rows = rows.join(codes, c, "left").drop(c)
+    return written(rows.fillna(-1, [f"code_{i}" for i in range(len(nominal))]), "coded-rows"), dictionary
+
+
+def _summaries(cx: np.ndarray, codes: np.ndarray):
+    """Assigns rows to the nearest centroid and sums each batch up by cluster.
+
+    A cluster has one line of attribute -1 with its size and marks, one for each
+    numeric (counted from 1000), and one for each value of each nominal.
+    """
+    names = ["cluster", "attribute", "code", "n", "total", "marks"]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in whole.columns[1 : 1 + len(NUMERIC)]])
+            own = np.column_stack([np.empty((len(x), 0), "int64"), *(c.to_numpy() for c in whole.columns[1 + len(NUMERIC) :])]).astype("int64")
+            best = [nearest_coded(x[i : i + _SLICE], own[i : i + _SLICE], cx, codes) for i in range(0, len(x), _SLICE)]
+            if not best:
+                continue
+            cluster, k = np.concatenate(best), len(cx)
+            marks = np.zeros(k, "int64")
+            np.add.at(marks, cluster, whole.column(0).to_numpy())
+            sizes, ids, none = np.bincount(cluster, minlength=k), np.arange(k), np.zeros(k, "int64")
+            lines = [(ids, none - 1, none, sizes, none.astype("float64"), marks)]
+            for j in range(len(NUMERIC)):
+                there = ~np.isnan(x[:, j])
+                total = np.bincount(cluster[there], x[there, j], minlength=k)
+                lines.append((ids, none + 1000 + j, none, np.bincount(cluster[there], minlength=k), total, none))
+            for j in range(own.shape[1]):
+                there = own[:, j] >= 0
+                found, n = np.unique(np.stack([cluster[there], own[there, j]]), axis=1, return_counts=True)
+                none = np.zeros(len(n), "int64")
+                lines.append((found[0], none + j, found[1], n, none.astype("float64"), none))
+            columns = [np.concatenate(c) for c in zip(*lines)]
+            there = columns[3] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[there], t) for c, t in zip(columns, kinds)], names)
+
+    return run
+
+
+def _cluster_statistics(coded: DataFrame, cx: np.ndarray, codes: np.ndarray) -> dict[int, dict]:
+    """Per cluster: size, fingerprint, numeric means and codes of the nominal modes (ties to the lowest)."""
+    schema = "cluster int, attribute int, code long, n long, total double, marks long"
+    counted = coded.mapInArrow(_summaries(cx, codes), schema).groupBy("cluster", "attribute", "code").agg(
+        *(F.sum(c).alias(c) for c in ("n", "total", "marks"))
     )
-    picked = counted.groupBy("cluster", "a").agg(
-        F.sum("n").alias("rows"),
-        F.sum("sd").alias("sd"),
-        F.sum("cd").alias("cd"),
-        F.sum("sh").alias("sh"),
-        F.min_by("s", F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("s")))).alias("mode"),
+    picked = counted.groupBy("cluster", "attribute").agg(
+        *(F.sum(c).alias(c) for c in ("n", "total", "marks")), F.min_by("code", F.struct(-F.col("n"), "code")).alias("mode")
     )
     stats: dict[int, dict] = {}
     for r in picked.collect():
-        entry = stats.setdefault(r["cluster"], {"numeric": {}, "nominal": {}})
-        if r["a"] == "":
-            entry["size"] = r["rows"]
-            entry["fingerprint"] = r["sh"]
-        elif r["a"] in NUMERIC:
-            entry["numeric"][r["a"]] = (r["sd"] / r["cd"]) if r["cd"] else None
+        entry = stats.setdefault(r["cluster"], {"means": np.full(cx.shape[1], np.nan), "modes": np.full(codes.shape[1], -1)})
+        if r["attribute"] < 0:
+            entry["members"] = (r["n"], r["marks"])
+        elif r["attribute"] >= 1000:
+            entry["means"][r["attribute"] - 1000] = r["total"] / r["n"]
         else:
-            entry["nominal"][r["a"]] = r["mode"]
+            entry["modes"][r["attribute"]] = r["mode"]
     return stats
 
 
@@ -158,25 +213,43 @@ def seed_centroids(prepared: DataFrame, k: int, seed: int, nominal: tuple[str, .
     return [Centroid({n: r[n] for n in NUMERIC}, {n: r[n] for n in nominal}) for r in rows]
 
 
+def _codes(dictionary: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...]) -> np.ndarray:
+    """The codes of the centroids' nominals."""
+    wanted = {(i, c.nominal[n]) for c in centroids for i, n in enumerate(nominal) if c.nominal[n] is not None}
+    asked = dictionary.sparkSession.createDataFrame(sorted(wanted), "attribute int, value string")
+    known = {(r["attribute"], r["value"]): r["code"] for r in dictionary.join(asked, ["attribute", "value"]).collect()}
+    return np.array([[known.get((i, c.nominal[n]), -1) for i, n in enumerate(nominal)] for c in centroids], "int64").reshape(len(centroids), -1)
+
+
+def _named(dictionary: DataFrame, means: list[np.ndarray], modes: list[np.ndarray], nominal: tuple[str, ...]) -> list[Centroid]:
+    wanted = sorted({int(code) for row in modes for code in row if code >= 0})
+    values = {r["code"]: r["value"] for r in dictionary.filter(F.col("code").isin(wanted)).collect()}
+    plain = lambda x: None if np.isnan(x) else float(x)
+    return [Centroid(dict(zip(NUMERIC, map(plain, m))), {n: values.get(int(c)) for n, c in zip(nominal, row)}) for m, row in zip(means, modes)]
+
+
 def fit(
     prepared: DataFrame, k: int = 22, seed: int = 10, max_iter: int = 500, nominal: tuple[str, ...] = ()
 ) -> ClusterModel:
-    """Fit mixed k-means on ``prepared`` rows (checkpoint them first).
+    """Fit mixed k-means on ``prepared`` rows (write them first).
 
     Stops when no row moves, or after ``max_iter`` rounds. Either way the
     centroids are the means and modes of the last round's members.
     """
-    anchors = seed_centroids(prepared, k, seed, nominal)
+    coded, dictionary = code_rows(prepared, nominal)
+    seeds = seed_centroids(prepared, k, seed, nominal)
+    cx, codes = _centroid_arrays(seeds, nominal)[0], _codes(dictionary, seeds, nominal)
     previous = None
     for iterations in range(1, max_iter + 1):
-        stats = _cluster_statistics(assign(prepared, anchors, nominal), nominal)
-        kept = sorted(stats)
+        stats = _cluster_statistics(coded, cx, codes)
         # An empty cluster is nearest to no row, so leaving it out moves none.
-        anchors = [anchors[i] for i in kept]
-        centroids = [Centroid(stats[i]["numeric"], {n: stats[i]["nominal"].get(n) for n in nominal}) for i in kept]
-        members = [(stats[i]["size"], stats[i]["fingerprint"]) for i in kept]
+        kept = sorted(stats)
+        anchors = [cx[i] for i in kept], [codes[i] for i in kept]
+        means, modes = [stats[i]["means"] for i in kept], [stats[i]["modes"] for i in kept]
+        members = [stats[i]["members"] for i in kept]
         converged = members == previous
         if converged or iterations == max_iter:
-            return ClusterModel(centroids, [size for size, _ in members], iterations, nominal, anchors, converged)
-        previous, anchors = members, centroids
+            centroids, last = _named(dictionary, means, modes, nominal), _named(dictionary, *anchors, nominal)
+            return ClusterModel(centroids, [size for size, _ in members], iterations, nominal, last, converged)
+        previous, cx, codes = members, np.array(means), np.array(modes)
     raise ValueError("max_iter must be at least 1")

@@ -2,25 +2,39 @@
 and disaster-type classification.
 
 A clustering run prepares the feature rows once (imputed originals and their
-scaled values side by side), checkpoints them to the shared folder, fits the
+scaled values side by side), writes them to the shared folder, fits the
 model and keeps the run for the session, so the reports of one run (centroids,
-members, error, sizes, profile, outliers) describe the same fit.
+members, error, sizes, profile, outliers) describe the same fit. A warehouse
+whose files changed since is fitted anew.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.places import alias_rules
 from ..operators.keys import spread
-from ..session import shared_dir
-from ..sources.tables import Mart, load_mart
-from .features import NOMINAL, NUMERIC, Preparation, denormalize, feature_table, learn_preparation, mining_rows
-from .kprototypes import ClusterModel, fit, seed_rows
+from ..plans.register import read_clean_register
+from ..session import job_dir, written
+from ..sources.tables import Mart, load_mart, province_aliases
+from .features import (
+    NOMINAL,
+    NUMERIC,
+    Preparation,
+    denormalize,
+    feature_table,
+    learn_preparation,
+    mining_rows,
+    register_features,
+)
+from .kprototypes import Centroid, ClusterModel, assign, fit, seed_rows
 
 ORIGINAL = "orig_"
 
@@ -47,7 +61,8 @@ _RUNS: dict[tuple, ClusteringRun] = {}
 
 def prepare_rows(mart: Mart, with_summary: bool = False) -> tuple[Preparation, DataFrame, tuple[str, ...]]:
     nominal = tuple(NOMINAL) + (("summary",) if with_summary else ())
-    rows = mining_rows(feature_table(mart), ("summary",) if with_summary else ())
+    # Fill values, ranges, seeds and rounds all start from these rows, so the six joins run once.
+    rows = written(spread(mining_rows(feature_table(mart), ("summary",) if with_summary else ())), "mining-rows")
     prep = learn_preparation(rows, nominal)
     imputed = prep.impute(rows)
     with_originals = imputed.select("*", *[F.col(c).alias(ORIGINAL + c) for c in NUMERIC])
@@ -55,19 +70,56 @@ def prepare_rows(mart: Mart, with_summary: bool = False) -> tuple[Preparation, D
     return prep, both, nominal
 
 
+def _files_read(mart: Mart) -> int:
+    """A number that changes when any file of the mart's tables does."""
+    file = F.xxhash64(*(f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")))
+    hashes = [table.select(file.alias("file")).distinct() for table in mart.tables().values()]
+    return reduce(DataFrame.unionAll, hashes).agg(F.bit_xor("file")).first()[0]
+
+
 def clustering_run(
     spark: SparkSession, root: str, with_summary: bool = False, k: int = 22, seed: int = 10, max_iter: int = 500
 ) -> ClusteringRun:
-    key = (spark.sparkContext.applicationId, root, with_summary, k, seed, max_iter)
+    mart = load_mart(spark, root)
+    key = (spark.sparkContext.applicationId, root, _files_read(mart), with_summary, k, seed, max_iter)
     if key not in _RUNS:
-        shared_dir(spark)
-        prep, both, nominal = prepare_rows(load_mart(spark, root), with_summary)
-        prepared = spread(both).checkpoint(eager=True)
+        prep, both, nominal = prepare_rows(mart, with_summary)
+        prepared = written(both, "prepared-rows")
         model = fit(prepared, k=k, seed=seed, max_iter=max_iter, nominal=nominal)
         _RUNS[key] = ClusteringRun(prep, prepared, model, nominal)
     return _RUNS[key]
 
 
+@dataclass(frozen=True)
+class StoredClusters:
+    """What it takes to place rows that a fit never saw: its centroids, fill values and ranges."""
+
+    preparation: Preparation
+    centroids: list[Centroid]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one line of JSON text to the new folder ``path``."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value string").coalesce(1).write.text(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> StoredClusters:
+        stored = json.loads(spark.read.text(path).first()[0])
+        preparation = stored["preparation"] | {"nominal": tuple(stored["preparation"]["nominal"])}
+        return StoredClusters(Preparation(**preparation), [Centroid(**c) for c in stored["centroids"]])
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """``event_key``, ``cluster`` and ``distance`` of feature rows.
+
+        Nulls are filled and numerics scaled by the values of the rows that the
+        model was fitted to, so a row's result depends on that row alone, and
+        scaled values may leave 0 to 1.
+        """
+        nominal = self.preparation.nominal
+        rows = mining_rows(features, tuple(n for n in nominal if n not in NOMINAL))
+        prepared = self.preparation.scale(self.preparation.impute(rows))
+        return assign(prepared, self.centroids, nominal).select("event_key", "cluster", "distance")
+
+
 def centroid_frame(spark: SparkSession, run: ClusteringRun) -> DataFrame:
     """cluster, size and the centroid attributes (k rows)."""
     fields = [T.StructField("cluster", T.IntegerType()), T.StructField("size", T.LongType())]
@@ -216,6 +268,15 @@ def cluster_members(spark: SparkSession, root: str) -> DataFrame:
     return clustering_run(spark, root).members().select("event_key", "cluster", "distance")
 
 
+def score_register_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every register event by the model fitted to the mart, stored and read back."""
+    run = clustering_run(spark, root)
+    path = f"{job_dir(spark, 'cluster-model')}/model"
+    StoredClusters(run.preparation, run.model.centroids).save(spark, path)
+    features = register_features(spread(read_clean_register(spark, root)), alias_rules(province_aliases(spark, root)))
+    return StoredClusters.load(spark, path).score(features).withColumnRenamed("event_key", "source_row_id")
+
+
 def cluster_sse(spark: SparkSession, root: str) -> DataFrame:
     run = clustering_run(spark, root)
     return run.members().agg(

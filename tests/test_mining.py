@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from perilmart.mining import classify, kprototypes, reports
 from perilmart.mining.features import NOMINAL, NUMERIC, feature_table, learn_preparation, mining_rows, modes
 from perilmart.mining.kprototypes import nearest
+from perilmart.plans.register import read_clean_register
 from perilmart.sources.tables import load_mart
 
 from .conftest import duck_rows, same_rows, spark_rows
@@ -133,3 +134,65 @@ def test_classifier_beats_majority(spark, sf001):
     row = classify.disaster_type_accuracy(spark, sf001).first()
     assert row["test_rows"] > 0
     assert row["accuracy"] > row["majority_rate"]
+
+
+def plain_fit(rows, k, seeds, nominal):
+    """Mixed k-means over a list of rows in plain Python; members by cluster."""
+    centroids, before = seeds, None
+    while True:
+        far = lambda r, c: sum((r[n] - c[0][n]) ** 2 for n in NUMERIC) + sum(r[n] is None or r[n] != c[1][n] for n in nominal)
+        where = [min(range(len(centroids)), key=lambda i: (far(r, centroids[i]), i)) for r in rows]
+        if where == before:
+            return where, centroids
+        before, used = where, sorted(set(where))
+        groups = [[r for r, w in zip(rows, where) if w == i] for i in used]
+        mode = lambda values: min(set(values), key=lambda v: (-values.count(v), v)) if values else None
+        centroids = [
+            ({n: sum(r[n] for r in g) / len(g) for n in NUMERIC}, {n: mode([r[n] for r in g if r[n] is not None]) for n in nominal}) for g in groups
+        ]
+        before = [used.index(w) for w in where]
+
+
+def test_fit_equals_plain_clustering_and_scores_unseen_rows(spark, tmp_path):
+    # Made-up rows in three heaps, with nulls, ties and repeats.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(90):
+        heap = i % 3
+        numeric = {n: round(float(rng.normal(heap / 2, 0.05)), 3) for n in NUMERIC}
+        rows.append({"event_key": i, **numeric, **{n: [None, "a", f"v{heap}", f"v{heap}"][int(rng.integers(4))] for n in NOMINAL}})
+    rows += rows[:10]
+    schema = ", ".join(["event_key long", *(f"{n} double" for n in NUMERIC), *(f"{n} string" for n in NOMINAL)])
+    prepared = spark.createDataFrame([tuple(r.values()) for r in rows], schema).repartition(3)
+    seeds = [(c.numeric, c.nominal) for c in kprototypes.seed_centroids(prepared, 4, 10, tuple(NOMINAL))]
+    model = kprototypes.fit(prepared, k=4, nominal=tuple(NOMINAL))
+    where, centroids = plain_fit(rows, 4, seeds, NOMINAL)
+    assert model.sizes == [where.count(i) for i in range(len(centroids))]
+    for found, (numeric, nominal) in zip(model.centroids, centroids):
+        assert found.numeric == pytest.approx(numeric) and found.nominal == nominal
+
+    prep = learn_preparation(prepared)
+    reports.StoredClusters(prep, model.centroids).save(spark, str(tmp_path / "model"))
+    stored = reports.StoredClusters.load(spark, str(tmp_path / "model"))
+    assert stored == reports.StoredClusters(prep, model.centroids)
+    whole = {r.event_key: (r.cluster, r.distance) for r in stored.score(prepared).collect()}
+    part = stored.score(prepared.filter("event_key % 7 = 0")).collect()
+    assert part and all(whole[r.event_key] == (r.cluster, r.distance) for r in part)
+
+
+def test_register_events_get_clusters_of_the_mart(spark, odd):
+    scored = reports.score_register_clusters(spark, odd).collect()
+    clean = read_clean_register(spark, odd)
+    assert sorted(r.source_row_id for r in scored) == sorted(r[0] for r in clean.select("source_row_id").collect())
+    clusters = {r["cluster"] for r in reports.cluster_events(spark, odd).collect()}
+    assert {r.cluster for r in scored} <= clusters and all(r.distance >= 0 for r in scored)
+
+
+def test_changed_warehouse_is_fitted_anew(spark, odd, tmp_path):
+    root = str(tmp_path)
+    for name, table in load_mart(spark, odd).tables().items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    first = reports.clustering_run(spark, root, k=2, max_iter=1)
+    assert reports.clustering_run(spark, root, k=2, max_iter=1) is first
+    load_mart(spark, odd).fact.limit(50).write.mode("append").parquet(f"{root}/fact_event.parquet")
+    assert sum(reports.clustering_run(spark, root, k=2, max_iter=1).model.sizes) > sum(first.model.sizes)
