@@ -38,8 +38,9 @@ class Rule:
 
 BASE = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]+", 0, 24),
+    # Of these, a shorter match can hold no longer one, so the length is part of the expression.
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
 )
 #: Published formats of access tokens.
 TOKENS = (

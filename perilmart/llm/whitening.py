@@ -30,6 +30,8 @@ STEPS, SHIFT = 64, 1_000_000
 LARGEST = float(1 << 40)
 #: Bytes of vectors that are packed into one value and worked on at once.
 _PACKED = 1 << 21
+#: Bytes of vectors that one task goes through in each pass.
+_TASK = 1 << 23
 _LONGEST_FILTER, _MOST_ROUNDS = 12, 60
 
 
@@ -147,6 +149,8 @@ def whitened(rows: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddin
     d = lengths["d"] if lengths else 1
     steps = steps.filter(F.size("x") == d)
     fit = written(steps.select("x").distinct().mapInArrow(_pack(d), "x binary"), "distinct-vectors")
+    size = fit.agg(F.sum(F.length("x"))).first()[0] or 0
+    fit = fit.coalesce(1 + size // _TASK)
     error = 0.0
     if lengths:
         n, *sums = (int(v) for v in _summed(fit, d, lambda x: np.concatenate([[len(x)], x.sum(axis=0)])))

@@ -9,13 +9,17 @@ import re
 import pytest
 
 from perilmart.llm import secret_scan
-from perilmart.llm.secret_scan import BASE, RULES, trigram_sets
+from perilmart.llm.secret_scan import BASE, RULES, Rule, trigram_sets
+
+
+#: Any length is matched, and too short matches are dropped without another try.
+PLAIN = {"access": Rule("access", "AKIA[A-Z0-9]+", 0, 20), "hex": Rule("hex", "[0-9a-f]+", 0, 24)}
 
 
 def plain_spans(text, rules):
     """(start, kind, end) by searching the whole text with every rule."""
     found = []
-    for place, rule in enumerate(rules):
+    for place, rule in enumerate(PLAIN.get(r.kind, r) for r in rules):
         for m in re.finditer(rule.pattern, text or "", re.ASCII):
             if len(m[rule.value]) >= rule.at_least:
                 found.append((m.start(), place, rule.kind, m.end()))
