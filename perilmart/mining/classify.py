@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import spread
+from ..session import written
 from ..sources.tables import load_mart
 from .features import NUMERIC, feature_table, mining_rows
 
@@ -30,6 +31,7 @@ NOMINAL_INPUTS = [
     "country",
     "canada",
 ]
+NUMERIC_INPUTS = [c for c in NUMERIC if c not in LEFT_OUT]
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:
@@ -41,18 +43,17 @@ def split(rows: DataFrame, modulus: int = 5) -> tuple[DataFrame, DataFrame]:
     return rows.filter(~test), rows.filter(test)
 
 
-def train(train_rows: DataFrame, seed: int = 10):
+def train(train_rows: DataFrame, seed: int = 10, label: str = LABEL) -> PipelineModel:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in NOMINAL_INPUTS
     ]
-    label = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc")
-    numeric = [c for c in NUMERIC if c not in LEFT_OUT]
-    filled = train_rows.fillna(0.0, subset=numeric)
+    target = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc")
+    filled = train_rows.fillna(0.0, subset=NUMERIC_INPUTS)
     assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in NOMINAL_INPUTS] + numeric, outputCol="features", handleInvalid="keep"
+        inputCols=[f"{c}_ix" for c in NOMINAL_INPUTS] + NUMERIC_INPUTS, outputCol="features", handleInvalid="keep"
     )
-    prepared = Pipeline(stages=[*indexers, label, assembler]).fit(filled)
+    prepared = Pipeline(stages=[*indexers, target, assembler]).fit(filled)
     categories = max(len(indexer.labels) for indexer in prepared.stages[: len(indexers)])
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, maxBins=max(64, categories + 1), seed=seed
@@ -61,9 +62,8 @@ def train(train_rows: DataFrame, seed: int = 10):
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
-    numeric = [c for c in NUMERIC if c not in LEFT_OUT]
     labels = model.stages[len(NOMINAL_INPUTS)].labels
-    scored = model.transform(rows.fillna(0.0, subset=numeric))
+    scored = model.transform(rows.fillna(0.0, subset=NUMERIC_INPUTS))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return to_label.transform(scored).select("event_key", F.col(LABEL).alias("actual"), "predicted")
 
@@ -87,12 +87,12 @@ def accuracy_report(train_rows: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def classify_disaster_type(spark: SparkSession, root: str) -> DataFrame:
-    rows = spread(labelled_rows(feature_table(load_mart(spark, root))))
+    rows = written(spread(labelled_rows(feature_table(load_mart(spark, root)))), "labelled-rows")
     train_rows, test_rows = split(rows)
     return predict(train(train_rows), test_rows)
 
 
 def disaster_type_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    rows = spread(labelled_rows(feature_table(load_mart(spark, root))))
+    rows = written(spread(labelled_rows(feature_table(load_mart(spark, root)))), "labelled-rows")
     train_rows, test_rows = split(rows)
     return accuracy_report(train_rows, predict(train(train_rows), test_rows))

@@ -8,7 +8,7 @@ duplicate finder (a grouping on a compact content fingerprint).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -181,6 +181,27 @@ def event_duration_by_type(typed_clean: DataFrame) -> DataFrame:
     )
 
 
+def loss_development(typed_clean: DataFrame) -> DataFrame:
+    """How the known events, deaths and costs of each event year grew with the years in which they became known.
+
+    Rows of equal content report one event, known since the first of them came in.
+    """
+    events = typed_clean.filter(F.col("start_date").isNotNull()).select(
+        content_digest(typed_clean).alias("digest"), F.year("start_date").alias("event_year"), "fatalities", "estimated_total_cost", "received_at"
+    )
+    known = events.groupBy("digest", "event_year", "fatalities", "estimated_total_cost").agg(F.year(F.min("received_at")).alias("known_year"))
+    yearly = known.groupBy("event_year", "known_year").agg(
+        F.count(F.lit(1)).alias("new_events"), F.sum("fatalities").alias("fatalities"), F.sum("estimated_total_cost").alias("estimated_total_cost")
+    )
+    so_far = Window.partitionBy("event_year").orderBy("known_year")
+    return yearly.select(
+        "event_year", "known_year", "new_events",
+        F.sum("new_events").over(so_far).alias("events"),
+        F.sum("fatalities").over(so_far).alias("fatalities"),
+        F.sum("estimated_total_cost").over(so_far).cast("decimal(28,2)").alias("estimated_total_cost"),
+    )
+
+
 def parsed_places(typed: DataFrame, rules: dict[str, str], clean: bool = False) -> DataFrame:
     parse = parse_place_clean if clean else parse_place_compat
     return typed.select("source_row_id", parse(F.col("place"), rules).alias("p")).select(
@@ -244,6 +265,10 @@ def event_duration_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return event_duration_by_type(read_clean_register(spark, root))
 
 
+def loss_development_job(spark: SparkSession, root: str) -> DataFrame:
+    return loss_development(read_clean_register(spark, root))
+
+
 def parse_place(spark: SparkSession, root: str) -> DataFrame:
     rules = alias_rules(province_aliases(spark, root), later_rule_wins=True)
     return parsed_places(read_typed_register(spark, root), rules)
@@ -311,6 +336,26 @@ WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
 GROUP BY event_type
 """
 
+_CONTENT = ", ".join(S.REGISTER_DATA_COLUMNS)
+_TYPED_CONTENT = ", ".join(
+    f"{_DATE_CELL.replace('COLUMN', c)} AS {c}" if c.endswith("_date")
+    else f"CASE WHEN NOT regexp_full_match({_TRIMMED.replace('COLUMN', c)}, '[0-9]+') THEN {c} END AS {c}" if c == "place"
+    else c
+    for c in S.REGISTER_DATA_COLUMNS
+)
+LOSS_DEVELOPMENT_SQL = f"""
+WITH typed AS (SELECT {_TYPED_CONTENT}, received_at FROM event_register WHERE {_CLEAN_ROWS}),
+events AS (
+  SELECT year(start_date) AS event_year, year(min(received_at)) AS known_year, fatalities, estimated_total_cost
+  FROM typed WHERE start_date IS NOT NULL GROUP BY {_CONTENT}
+),
+yearly AS (SELECT DISTINCT event_year, known_year FROM events)
+SELECT y.event_year, y.known_year, COUNT(*) FILTER (WHERE e.known_year = y.known_year) AS new_events, COUNT(*) AS events,
+       SUM(fatalities) AS fatalities, CAST(SUM(estimated_total_cost) AS DECIMAL(28,2)) AS estimated_total_cost
+FROM yearly y JOIN events e ON e.event_year = y.event_year AND e.known_year <= y.known_year
+GROUP BY y.event_year, y.known_year
+"""
+
 MERGED_PROVINCIAL_PAYMENTS_SQL = """
 SELECT source_row_id,
        CAST(coalesce(provincial_dfaa_payments + provincial_department_payments,
