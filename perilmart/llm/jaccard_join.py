@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilmart.llm.components import components
@@ -46,10 +46,20 @@ MAX_BROADCAST_IDS = 1_000_000
 _ORDERS = tuple(int(x) for x in np.random.default_rng(11).integers(-(1 << 63), 1 << 63, 12))
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 _SKETCH = ("bits0", "bits1", "bits2", "bits3")
+#: Texts that a task hashes at once.
+_AT_ONCE = 1_000
+#: Sets that a task remembers, so as to list the keys of copies once; one that it forgot is only listed again.
+_REMEMBERED = 500_000
 #: So many of a node's keys before each one tell whether a pair has met already; a pair that they miss is only compared twice.
 EARLIER_KEYS = 8
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _AT_ONCE):
+            yield batch.slice(at, _AT_ONCE)
+
+
 def _profile(shingles: np.ndarray) -> bytes:
     """How many shingle hashes begin with each byte."""
     return np.bincount(shingles >> np.uint64(56), minlength=256).astype(np.uint32).tobytes()
@@ -67,7 +77,7 @@ def _sketch(profile: bytes) -> np.ndarray:
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
-        for batch in batches:
+        for batch in _slices(batches):
             found = [(len(s), int(signature(s)), _profile(s)) for s in hasher.sets(batch.column(1))]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
             sketches = np.array([_sketch(x[2]) for x in found], dtype=np.int64).reshape(-1, 4)
@@ -95,7 +105,7 @@ def _codes(width: int, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
         limits = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 32) // groups)
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(hasher.sets(batch.column(0)))
             if not sets:
                 continue
@@ -128,13 +138,17 @@ def _keys(width: int, percent: int, frequent):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, known = Hasher(width), np.frombuffer(frequent.value, dtype=np.uint32)
-        for batch in batches:
+        hasher, known, seen = Hasher(width), np.frombuffer(frequent.value, dtype=np.uint32), set()
+        for batch in _slices(batches):
             keys, nodes, sizes = [], [], []
             for shingles in hasher.sets(batch.column(0)):
                 size = len(shingles)
-                if not size:
+                node = signature(shingles)
+                if not size or node in seen:
                     continue
+                if len(seen) >= _REMEMBERED:
+                    seen.clear()
+                seen.add(node)
                 codes = (shingles >> np.uint64(32)).astype(np.uint32)
                 at = np.searchsorted(known, codes)
                 common = known[np.minimum(at, len(known) - 1)] == codes if len(known) else np.zeros(size, dtype=bool)
@@ -144,7 +158,7 @@ def _keys(width: int, percent: int, frequent):
                     row = shingles[common][: 2 * ((100 - percent) * size // percent) + 2]
                     own = np.concatenate([own, mix(row[:-1] * _SALT + row[1:])])
                 keys.append(own)
-                nodes.append(np.full(len(own), signature(shingles)))
+                nodes.append(np.full(len(own), node))
                 sizes.append(np.full(len(own), size))
             if keys:
                 columns = [np.concatenate(x).view(np.int64) for x in (keys, nodes, sizes)]
@@ -156,7 +170,7 @@ def _keys(width: int, percent: int, frequent):
 def _packed_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(hasher.sets(batch.column(0)))
             nodes = np.array([signature(s) for s in sets], dtype=np.int64)
             packed = pa.array([s.tobytes() for s in sets], pa.binary())
@@ -196,6 +210,20 @@ def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"a_{column}", f"b_{column}")
 
 
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and sketches, in columns that end in ``x`` and ``y``, allow the bound."""
+    differing = sum((F.bit_count(F.col(c + x).bitwiseXOR(F.col(c + y))) for c in _SKETCH), F.lit(0))
+    sizes = F.col("size" + x), F.col("size" + y)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1]))
+
+
+def _sketched(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that may be similar: sketches are a thirtieth of a profile to move."""
+    known = nodes.select("node", "size", *_SKETCH).dropDuplicates(["node"])
+    side = lambda name: known.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", *_SKETCH)))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(_may_be_similar("_a", "_b", percent)).select("a", "b")
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs of nodes that are similar, written under ``folder``.
 
@@ -229,12 +257,10 @@ def _unconnected(shared: DataFrame, grouped: DataFrame, nodes: DataFrame, percen
     values = ("node", "size", "component", "earlier", *_SKETCH)
     x = apart.filter("component != largest").select("key", *(F.col(c).alias(f"{c}_x") for c in values))
     y = apart.select("key", (F.col("component") == F.col("largest")).alias("inside"), *(F.col(c).alias(f"{c}_y") for c in values))
-    differing = sum((F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in _SKETCH), F.lit(0))
     pairs = x.join(y, "key").filter(
         (F.col("component_x") != F.col("component_y"))
         & (F.col("inside") | (F.col("node_x") < F.col("node_y")))
-        & (100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
-        & ((100 + percent) * differing <= (100 - percent) * (F.col("size_x") + F.col("size_y")))
+        & _may_be_similar("_x", "_y", percent)
         & ~F.arrays_overlap("earlier_x", "earlier_y")
     )
     return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
@@ -277,7 +303,7 @@ def similar_groups(
     shared = shared.join(hubs, "key")
     first = shared.select("node", F.explode("hubs").alias("other")).filter("node != other")
     first = first.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = _linked(first, nodes, docs, width, percent, f"{folder}/first")
+    links = _linked(_sketched(first, nodes, percent), nodes, docs, width, percent, f"{folder}/first")
     grouped = components(links)
 
     second = _unconnected(shared, grouped, nodes, percent)
