@@ -104,12 +104,12 @@ def _codes(width: int, groups: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(width)
-        limits = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 32) // groups)
-        for batch in _slices(batches):
-            sets = list(hasher.sets(batch.column(0)))
+        limits = (np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 32) // groups)).astype(np.uint32)
+        for batch in batches:
+            sets = [(s >> np.uint64(32)).astype(np.uint32) for s in hasher.sets(batch.column(0))]
             if not sets:
                 continue
-            codes = np.sort(np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+            codes = np.sort(np.concatenate(sets))
             parts = np.split(codes, np.searchsorted(codes, limits))
             full = [i for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_arrays(
