@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -278,6 +279,56 @@ def test_main_text_of_elements_named_like_other_parts(html):
     assert main_text.main_text(f"<html><body>{html}</body></html>") == "Text"
 
 
+SITE = """<html><body><header>Our site</header><div class=header>Best site</div><div class=date>Day {0}</div>
+<div class=text><h1>Head {0}</h1><p>Part {0} of a long story</p><p>Subscribe to our letter</p><p>End {0} of the story</p></div></body></html>"""
+
+
+def test_main_text_leaves_out_headers_and_blocks_that_all_pages_repeat(spark):
+    pages = [(i, f"http://h.example/{i}", SITE.format(i)) for i in range(8)] + [(0, "http://h.example/0", SITE.format(0))] * 3
+    pages += [(20 + i, f"http://copies.example/{i}", f"<html><body><div><p>The same story</p><p>Copy {i}</p></div></body></html>") for i in range(8)]
+    found = {r.page_id: r.text for r in main_text.extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[3].split("\n")[-3:] == ["Head 3", "Part 3 of a long story", "End 3 of the story"] and "site" not in found[3]
+    assert found[22] == "The same story\nCopy 2"
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extracted(nothing).count() == 0
+
+
+@pytest.mark.parametrize(
+    "part, n",
+    [("<div>{0} ", 20_000), ("<li>{0}</li>", 20_000), ("<div class=c{0}>{0}</div>", 20_000), ("<h2>{0}</h2><p>text {0}", 20_000), ("<b>{0}</i></u>", 20_000)],
+)
+def test_main_text_of_deep_wide_and_unclosed_pages(part, n):
+    pages = ["<html><body>" + "".join(part.format(i + shift) for i in range(n)) for shift in (0, 7)]
+    started = time.monotonic()
+    assert main_text.learn_wrapper(pages).startswith("html/body")
+    text = main_text.main_text(pages[0])
+    assert all(str(i) in text for i in range(0, n, 999)) and time.monotonic() - started < 20
+
+
+def plain_matching(x, y):
+    """Size of the largest matching of two trees by trying every pair of children."""
+    a, b = list(x.children.items()), list(y.children.items())
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, (name, child) in enumerate(a, 1):
+        for j, (other, node) in enumerate(b, 1):
+            size = plain_matching(child, node) if name == other else 0
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
+    return best[-1][-1] + 1
+
+
+def test_tree_matching_equals_trying_all_pairs():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        keys, roots = {}, []
+        for _ in range(2):
+            names, parents = [""], [0]
+            for i in range(1, 40):
+                names.append(f"div.{rng.integers(6)}")
+                parents.append(int(rng.integers(i)))
+            roots.append(main_text._tree(main_text.Page(names, parents, [], []), keys)[0])
+        assert len(main_text.aligned(*roots)) == plain_matching(*roots)
+
+
 def test_pipeline_stages_hand_on_the_columns_of_documents(spark, tmp_path, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
