@@ -6,14 +6,14 @@ for in windows of its own length:
 1. A window starts wherever a document shares a five-word shingle with an item
    at the same distance from the window's start as from the item's. A passage
    similar enough to count always shares one.
-2. Window and item get 64-bit SimHash fingerprints of their words. Fingerprints
-   are cut into one block more than the radius, so two within the radius agree
-   in at least one block; an equality join on blocks finds them all.
+2. Window and item get 64-bit SimHash fingerprints of their words. Windows whose
+   fingerprint is further from the item's than any near copy's are ruled out.
 3. The weighted Jaccard similarity of the five-word shingles (each counted as
    often as it occurs) decides.
 
-All work on documents is done by Spark expressions in the rows themselves; only
-shared shingles and the words around them leave a row.
+All work on documents is done by Spark expressions in the rows themselves. Only
+places of shared shingles leave a row, and the stretches of text that hold
+them, each once; the work on a quotation grows in step with its length.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilmart.llm.wording import rows_where
+from perilmart.llm.wording import bound, rows_where
+from perilmart.session import written
 
 WIDTH = 5
-#: Bits in which fingerprints may differ, wide enough for near copies with other words at one end.
+#: Bits in which fingerprints may differ: wide enough for near copies with other words at one end.
 RADIUS = 26
 #: Items' shingles looked for in one pass over the documents; more take more passes.
 SHINGLES_PER_PASS = 50_000
@@ -54,19 +55,27 @@ def simhash(words: str) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
 
 
-def blocks(fingerprint: Column, radius: int = RADIUS) -> Column:
-    """``radius`` + 1 numbered blocks of bits: two fingerprints within the radius share one."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    part = lambda a, b: F.call_function("shiftrightunsigned", fingerprint, F.lit(a)).bitwiseAND((1 << (b - a)) - 1)
-    return F.array(*(part(a, b) * 100 + i for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))))
+def numbered(items: Column) -> Column:
+    """An array of longs in which the second and later of equal items are told apart by their number."""
+
+    def repeats(ordered: Column) -> Column:
+        first = F.filter(
+            F.transform(ordered, lambda x, i: F.struct(x.alias("value"), i.alias("at"))),
+            lambda x: (x["at"] == 0) | (F.get(ordered, x["at"] - 1) != x["value"]),
+        )
+
+        def each(x: Column, end: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), end - x["at"] - 1), lambda k: F.when(k == 0, x["value"]).otherwise(F.xxhash64(x["value"], k)))
+
+        return bound(first, lambda runs: F.flatten(F.transform(runs, lambda x, i: each(x, F.coalesce(F.get(runs, i + 1)["at"], F.size(ordered))))))
+
+    return bound(F.array_sort(items), repeats)
 
 
 def weighted_similarity(x: str, y: str) -> Column:
-    """Shared over all shingles of two arrays, counting repeated ones."""
-    count = lambda items, h: F.size(F.filter(items, lambda z: z == h))
-    every = F.array_union(x, y)
-    total = lambda pick: F.aggregate(F.transform(every, lambda h: pick(count(F.col(x), h), count(F.col(y), h))), F.lit(0), lambda n, k: n + k)
-    return F.try_divide(total(F.least), total(F.greatest))
+    """Shared over all items of two arrays from ``numbered``."""
+    shared = F.size(F.array_intersect(x, y))
+    return F.try_divide(shared, F.size(x) + F.size(y) - shared)
 
 
 def quoted_items(
@@ -75,7 +84,7 @@ def quoted_items(
 ) -> DataFrame:
     """One row for each item that a row of ``docs`` quotes: the columns ``carry``,
     ``item_id``, ``window_start`` (in words), ``window_words`` and
-    ``similarity`` of the most similar window.
+    ``similarity`` of the most similar window that a shared shingle aligns with the item.
 
     Null and empty texts quote nothing. Items of fewer than five words are too
     short to tell a quotation from chance and are never reported. Equal rows of
@@ -83,37 +92,37 @@ def quoted_items(
     """
     known = items.select(F.col(item_id).alias("item_id"), plain_words(F.col(item_text)).alias("item_words"))
     known = known.filter(F.size("item_words") >= WIDTH).withColumn("item_shingles", shingles("item_words"))
-    known = known.withColumn("item_print", simhash("item_words"))
-    anchors = known.select("item_id", F.size("item_words").alias("n"), F.posexplode("item_shingles").alias("offset", "shingle"))
+    known = known.withColumns({"item_print": simhash("item_words"), "item_numbered": numbered(F.col("item_shingles"))})
+    # Written first: filters that Spark infers would otherwise split an item into words again for each of its words.
+    known = written(known.withColumn("n", F.size("item_words")).drop("item_words"), "known-items")
+    anchors = known.select("item_id", "n", F.posexplode("item_shingles").alias("offset", "shingle"))
 
     wanted = [row[0] for row in anchors.select("shingle").distinct().collect()]
-    reach = anchors.agg(F.max("n")).first()[0] or 0
+    reach = max(anchors.agg(F.max("n")).first()[0] or 0, WIDTH)
     source = docs.select(F.struct(*carry).alias("row"), plain_words(F.col(text)).alias("words")).withColumn("all", shingles("words"))
     passes = [wanted[i : i + SHINGLES_PER_PASS] for i in range(0, len(wanted), SHINGLES_PER_PASS)] or [[]]
-    hits = None
+    parts = None
     for some in passes:
-        # The words around a hit hold every window that it can anchor.
-        at = F.array_compact(F.transform("all", lambda h, i: F.when(h.isin(some) if some else F.lit(False), F.struct(h.alias("shingle"), i.alias("at")))))
-        found = source.select("row", "words", at.alias("hits"))
-        around = lambda x: x.withField("from", F.greatest(x["at"] - reach, F.lit(0))).withField(
-            "near", F.slice("words", F.greatest(x["at"] - reach, F.lit(0)) + 1, 2 * reach)
-        )
-        # Not explode(): Spark would search every text twice to leave out empty arrays first.
-        part = found.select("row", F.explode_outer(F.transform("hits", around)).alias("hit")).filter("hit is not null").select("row", "hit.*")
-        hits = part if hits is None else hits.unionAll(part)
+        at = F.transform("all", lambda h, i: F.when(h.isin(some) if some else F.lit(False), F.struct(h.alias("shingle"), i.alias("at"))))
+        found = source.withColumn("hits", F.array_compact(at))
+        # A window that starts in one stretch of the text ends in it or the next.
+        stretches = lambda x: F.array(F.floor((x["at"] - reach) / reach).cast("int"), F.floor(x["at"] / reach).cast("int"))
+        near = F.array_distinct(F.flatten(F.transform("hits", stretches)))
+        stretch = lambda i: F.struct(i.alias("stretch"), F.slice("words", i * reach + 1, 2 * reach).alias("near"))
+        found = found.withColumn("stretches", F.transform(F.filter(near, lambda i: i >= 0), stretch))
+        part = rows_where(found.select("row", F.xxhash64("words").alias("text"), "hits", "stretches"), F.size("hits") > 0)
+        parts = part if parts is None else parts.unionAll(part)
+    parts = written(parts, "shared-shingles")
 
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    windows = (
-        hits.join(anchors, "shingle")
-        .select("row", "item_id", start.alias("window_start"), F.slice("near", start - F.col("from") + 1, F.col("n")).alias("window"))
-        .distinct()
-        .withColumn("print", simhash("window"))
-    )
-    window_blocks = windows.withColumn("block", F.explode(blocks(F.col("print"))))
-    item_blocks = known.withColumn("block", F.explode(blocks(F.col("item_print"))))
-    near = window_blocks.join(item_blocks, ["item_id", "block"]).filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    near = near.select("row", "item_id", "window_start", "window", "item_shingles").distinct()
-    scored = near.withColumn("window_shingles", shingles("window")).withColumn("similarity", weighted_similarity("window_shingles", "item_shingles"))
+    hits = parts.select("row", "text", F.inline("hits")).join(anchors, "shingle")
+    starts = hits.select("row", "text", "item_id", start.alias("window_start"), "n").distinct().withColumn("stretch", F.floor(F.col("window_start") / reach).cast("int"))
+    windows = starts.join(parts.select("row", "text", F.inline("stretches")), ["row", "text", "stretch"])
+    window = F.slice("near", F.col("window_start") - F.col("stretch") * reach + 1, F.col("n"))
+    windows = windows.select("row", "item_id", "window_start", window.alias("window")).withColumn("print", simhash("window"))
+    near = windows.join(known.select("item_id", "item_print", "item_numbered"), "item_id")
+    near = rows_where(near, F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    scored = near.withColumn("window_numbered", numbered(shingles("window"))).withColumn("similarity", weighted_similarity("window_numbered", "item_numbered"))
     best = F.max(F.struct("similarity", (-F.col("window_start")).alias("back"), F.size("window").alias("n"))).alias("best")
     return (
         rows_where(scored, F.col("similarity") >= similarity)

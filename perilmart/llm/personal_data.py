@@ -8,7 +8,9 @@ phone number fails, every part of it that starts and ends with a group of digits
 may be one, so numbers side by side are still found.
 
 The expressions never rescan a long run of characters from each of its
-positions: they start only where a run starts or the last match ended.
+positions: they start only where a run starts or the last match ended. Runs of
+numbers are scanned once from left to right, so a text that is a table of
+numbers takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilmart.llm.wording import bound
+
 MIN_SCORE = 0.5
 CUE_SCORE = 0.3
 #: Characters before a span in which a cue counts.
 CUE_REACH = 40
-_PARTS = "array<struct<start:bigint,end:bigint,value:string>>"
-_SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
+#: Items of a scan whose results are gathered together.
+_BLOCK = 256
+_PARTS = "array<struct<start:bigint,end:bigint,value:string,gap:string>>"
+_SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
 
 def _digits(value: Column) -> Column:
@@ -63,25 +69,89 @@ def _always(value: Column) -> Column:
     return F.lit(True)
 
 
+def _scanned(items: Column, start: Column, step: Callable[[Column, Column], Column], out: str) -> Column:
+    """What a scan of ``items`` from left to right gives out.
+
+    ``step(state, item)`` returns the next state, a struct of one long, and an
+    array of ``out`` for this item. Results are gathered in blocks, so that a
+    long scan does not copy all it has found for every item.
+    """
+    nothing = F.array().cast(f"array<{out}>")
+
+    def one(state: Column, item: Column) -> Column:
+        return bound(step(state["at"], item), lambda new: F.struct(new["at"].alias("at"), F.concat(state["found"], new["found"]).alias("found")))
+
+    def block(items: Column, state: Column, number: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), nothing.alias("found"))
+        part = F.slice(items, number * _BLOCK + 1, F.lit(_BLOCK))
+        return F.aggregate(part, begin, one, lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], F.array(x["found"])).alias("found")))
+
+    def scan(items: Column) -> Column:
+        begin = F.struct(start.cast("long").alias("at"), F.array().cast(f"array<array<{out}>>").alias("found"))
+        blocks = F.sequence(F.lit(0), F.floor(F.size(items) / _BLOCK).cast("int"))
+        return F.aggregate(blocks, begin, lambda state, number: block(items, state, number), lambda x: F.flatten(x["found"]))
+
+    return bound(items, scan)
+
+
 def _card_parts(value: Column) -> Column:
-    """Card numbers in a run of digit groups, none overlapping: first those of four groups of four, then from left to right."""
-    fours = r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"
+    """Card numbers in a run of digit groups, none overlapping: first those of four groups of four, then from left to right.
 
-    def from_group(start: Column) -> Column:
-        rest = F.substr(value, start + 1, F.lit(38))
-        sizes = (16, 15, 14, 13, 19, 18, 17)
-        found = F.array(*(F.regexp_extract(rest, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in sizes))
-        return F.transform(
+    Each has ``gap``, the text between the last one and it.
+    """
+    fours = r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"
+    sizes = (16, 15, 14, 13, 19, 18, 17)
+    candidate = "struct<start:bigint,end:bigint,value:string,first:int,four:boolean>"
+
+    def from_group(at: Column, group: Column) -> Column:
+        """Candidates that start with this group; ``rest`` holds up to 20 digits from there."""
+        end = at + F.length(group["text"])
+        start = end - F.length(F.ltrim(group["text"], F.lit(" -")))
+        found = F.array(*(F.regexp_extract(group["rest"], rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in sizes))
+        cards = F.transform(
             F.filter(found, lambda x: (x != "") & passes_luhn(x)),
-            lambda x, i: F.struct((~x.rlike(fours)).alias("other"), start.alias("start"), i.alias("rank"), (start + F.length(x)).alias("end"), x.alias("value")),
+            lambda x: F.struct(start.alias("start"), (start + F.length(x)).alias("end"), x.alias("value"), group["first"].alias("first"), x.rlike(fours).alias("four")),
         )
+        return F.struct(end.alias("at"), F.when(group["rest"].isNotNull(), cards).otherwise(F.array().cast(f"array<{candidate}>")).alias("found"))
+
+    def keep_fours(end: Column, x: Column) -> Column:
+        """Leaves out those of four groups that overlap an earlier one."""
+        free = ~x["four"] | (x["start"] >= end)
+        return F.struct(F.when(x["four"] & free, x["end"]).otherwise(end).alias("at"), F.when(free, F.array(x)).otherwise(F.slice(F.array(x), 1, 0)).alias("found"))
+
+    def keep_others(every: Column) -> Callable[[Column, Column], Column]:
+        def step(end: Column, item: Column) -> Column:
+            x = item["x"]
+            # At most 19 groups can start inside a number, with as many candidates each as there are sizes.
+            later = F.slice(every, item["i"] + 2, F.lit(19 * len(sizes)))
+            free = x["four"] | ((x["start"] >= end) & ~F.exists(later, lambda y: y["four"] & (y["start"] < x["end"])))
+            return F.struct(F.when(free, x["end"]).otherwise(end).alias("at"), F.when(free, F.array(x)).otherwise(F.slice(F.array(x), 1, 0)).alias("found"))
+
+        return step
+
+    def kept(every: Column) -> Column:
+        numbered = F.transform(every, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
+        return _scanned(numbered, F.lit(0), keep_others(every), candidate)
+
+    def with_gaps(groups: Column, cards: Column) -> Column:
+        after = lambda x: x["first"] + F.size(F.split(x["value"], "[ -]"))
+
+        def part(x: Column, i: Column) -> Column:
+            last = F.when(i > 0, after(F.get(cards, i - 1))).otherwise(0)
+            between = F.array_join(F.slice(groups, last + 1, x["first"] - last), "")
+            gap = F.concat(between, F.regexp_extract(F.get(groups, x["first"]), "^[ -]?", 0))
+            return F.struct(x["start"], x["end"], x["value"], gap.alias("gap"))
+
+        return F.transform(cards, part)
+
+    def parts(groups: Column) -> Column:
+        rests = F.regexp_extract_all(value, F.lit(r"(?<![0-9])(?=([0-9](?:[\x20-]?[0-9]){12,19}))"), F.lit(1))
+        rows = F.transform(F.arrays_zip(groups.alias("text"), rests.alias("rest")), lambda x, i: F.struct(x["text"].alias("text"), x["rest"].alias("rest"), i.alias("first")))
+        every = _scanned(_scanned(rows, F.lit(0), from_group, candidate), F.lit(0), keep_fours, candidate)
+        return bound(bound(every, kept), lambda cards: with_gaps(groups, cards))
 
-    groups = F.filter(F.sequence(F.lit(0), F.length(value)), lambda i: (i == 0) | F.substr(value, i, F.lit(1)).isin(" ", "-"))
-    every = F.array_sort(F.flatten(F.transform(groups, from_group)))
-    part = lambda x: F.struct(x["start"].cast("long").alias("start"), x["end"].cast("long").alias("end"), x["value"].alias("value"))
-    free = lambda kept, x: ~F.exists(kept, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    kept = F.aggregate(every, F.array().cast(_PARTS), lambda kept, x: F.when(free(kept, x), F.concat(kept, F.array(part(x)))).otherwise(kept))
-    return F.when(F.length(_digits(value)) > 13, F.array_sort(kept)).otherwise(F.array().cast(_PARTS))
+    groups = F.regexp_extract_all(value, F.lit(r"[\x20-]?[0-9]+"), F.lit(0))
+    return F.when(F.length(_digits(value)) > 13, bound(groups, parts)).otherwise(F.array().cast(_PARTS))
 
 
 def _phone_part(value: Column) -> Column:
@@ -89,7 +159,7 @@ def _phone_part(value: Column) -> Column:
     or else as many groups as can belong to it, up to a blank if possible."""
     digits = r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}"
     found = F.regexp_extract(value, rf"^(?:\+[0-9]{{1,3}}[\x20-]\([0-9]{{1,4}}\)[\x20-][0-9]{{3}}[\x20-][0-9]{{4}}|{digits}(?=\x20)|{digits}(?![0-9]))", 0)
-    part = F.struct(F.lit(0).cast("long").alias("start"), F.length(found).cast("long").alias("end"), found.alias("value"))
+    part = F.struct(F.lit(0).cast("long").alias("start"), F.length(found).cast("long").alias("end"), found.alias("value"), F.lit("").alias("gap"))
     return F.when(found != "", F.array(part)).otherwise(F.array().cast(_PARTS))
 
 
@@ -121,15 +191,13 @@ def _located(text: Column, matches: Column, pattern: str) -> Column:
     between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
     steps = F.zip_with(between, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> Column:
+        start = at + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("value"), F.right(x["gap"], F.lit(CUE_REACH)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.array(span).alias("found"))
 
-    nothing = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found"))
-    return F.when(F.size(matches) == 0, nothing).otherwise(F.aggregate(steps, start, step, lambda state: state["found"]))
+    return F.when(F.size(matches) == 0, F.array().cast(f"array<{_SPAN}>")).otherwise(_scanned(steps, F.lit(0), step, _SPAN))
 
 
 def _all(text: Column, pattern: str) -> Column:
@@ -209,14 +277,8 @@ def masked(docs: DataFrame, text: str = "text") -> DataFrame:
         def inside(match: Column) -> Column:
             if not d.parts:
                 return match
-            start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-            upto = lambda state, end: F.concat(state["text"], F.substr(match, (state["at"] + 1).cast("int"), (end - state["at"]).cast("int")))
-            return F.aggregate(
-                d.parts(match),
-                start,
-                lambda state, x: F.struct(x["end"].alias("at"), F.concat(upto(state, x["start"]), tag).alias("text")),
-                lambda state: upto(state, F.length(match)),
-            )
+            after = lambda parts: F.substr(match, F.coalesce(F.get(parts, F.size(parts) - 1)["end"], F.lit(0)).cast("int") + 1)
+            return bound(d.parts(match), lambda parts: F.concat(F.array_join(F.transform(parts, lambda x: F.concat(x["gap"], tag)), ""), after(parts)))
 
         def masked_match(match: Column, gap: Column) -> Column:
             good = d.valid(match)

@@ -7,12 +7,19 @@ expressions and treat a null text as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def whole(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import re
 import time
@@ -187,6 +188,55 @@ def test_quotations_with_distant_fingerprints_are_found(spark):
     assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(0, 1, 0.8)]
 
 
+def plain_quotations(texts, items):
+    """Every window of every text against every item of its length."""
+    plain = lambda text: re.sub(r"[^\w\s]|_", "", (text or "").lower()).split()
+    counted = lambda words: collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    found = {}
+    for (i, text), (k, item) in itertools.product(enumerate(texts), enumerate(items)):
+        words, wanted = plain(text), counted(plain(item))
+        for start in range(len(words)) if wanted else ():
+            window = counted(words[start : start + len(plain(item))])
+            similarity = (window & wanted).total() / (window | wanted).total()
+            if similarity >= 0.8 and similarity > found.get((i, k), (0,))[0]:
+                found[i, k] = (similarity, start)
+    return found
+
+
+def test_quotations_equal_comparing_all_windows(spark):
+    rng = np.random.default_rng(6)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [" ".join(rng.choice(vocabulary, n)) for n in (5, 9, 24, 24, 70)] + ["a b c d e " * 6, None, ""]
+    texts = [None, "", *items]
+    for _ in range(60):
+        words = (items[rng.integers(6)]).split()
+        for at in rng.integers(0, len(words), rng.integers(0, 3)):
+            words[at] = "other"
+        texts.append(" ".join([*rng.choice(vocabulary, rng.integers(0, 150)), *words[rng.integers(0, 3) :], *rng.choice(vocabulary, rng.integers(0, 90))]))
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.similarity, r.window_start) for r in decontamination.quoted_items(table(spark, texts), known).collect()}
+    best = plain_quotations(texts, items)
+    # Found windows are aligned with the item by a shared shingle; another start can be slightly more similar.
+    assert found.keys() == best.keys() and len(found) > 15
+    assert all(0.8 <= similarity <= best[pair][0] for pair, (similarity, _) in found.items())
+    assert decontamination.quoted_items(table(spark, []), known).count() == decontamination.quoted_items(table(spark, texts), known.limit(0)).count() == 0
+
+
+def test_long_quotations_and_tables_of_numbers_take_time_by_their_length(spark):
+    rng = np.random.default_rng(7)
+    item = " ".join(map(str, rng.integers(0, 5000, 10_000)))
+    started = time.monotonic()
+    known = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.quoted_items(table(spark, [f"before it {item} after it"]), known).collect()
+    assert [(r.doc_id, r.window_start, r.similarity) for r in found] == [(0, 2, 1.0)]
+    # Invented numbers, with one that payment services give out for tests.
+    numbers = " ".join(f"{x:04}" for x in rng.integers(0, 10_000, 100_000)) + " then 4111 1111 1111 1111"
+    row = personal_data.with_spans(table(spark, [numbers])).first()
+    assert [x.value for x in row.found.card] == ["4111 1111 1111 1111"] and row.found.card[0].end == len(numbers)
+    assert all(numbers[x.start : x.end] == x.value for x in row.found.card_more)
+    assert time.monotonic() - started < 90
+
+
 def test_language_model_tells_texts_it_has_not_seen(spark):
     rng = np.random.default_rng(2)
     sounds = {"aa": ["la", "mi", "so"], "bb": ["kr", "og", "ub"], "cc": ["ixe", "que", "zo"]}
