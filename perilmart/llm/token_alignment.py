@@ -20,10 +20,11 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ RANKS, BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts take the slower of two programs for the same tokenizer; the faster one fails on a million blanks in a row.
 LONG_TEXT = 200_000
-#: Texts are coded together up to about this many characters.
-_TOGETHER = 1 << 20
+#: Bytes of texts, and of links, that a task works on at once.
+_TEXTS, _LINKS = 1 << 18, 1 << 21
 
 
 class Tokenizers:
@@ -45,14 +46,11 @@ class Tokenizers:
     def __init__(self, folder: str):
         import sentencepiece
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.folder = folder
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.slow = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
-        self.slow.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
         self.a_bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -61,6 +59,16 @@ class Tokenizers:
         plain = lambda piece: piece.replace("▁", " ").encode()
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else plain(p) for i in ids for p in [self.pieces.id_to_piece(i)]]
 
+    @cached_property
+    def slow(self):
+        """Loaded only where a long text needs it."""
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        found = Tokenizer.from_file(os.path.join(self.folder, BYTE_TOKENIZER))
+        found.encode_special_tokens = True
+        return found
+
     def a_ids(self, text: str) -> list[int]:
         if len(text) <= LONG_TEXT:
             return self.fast.encode_ordinary(text)
@@ -118,27 +126,25 @@ def aligner(folder: str) -> Aligner:
 _ALIGNED = "doc_id long, n_a long, n_b long, groups_sha256 string, links binary"
 
 
-def _together(texts: list[str | None]) -> Iterator[slice]:
-    """Slices of about ``_TOGETHER`` characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= _TOGETHER or i == len(texts) - 1:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
+def _parts(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches in slices, each with about ``most`` bytes of a column or one row, and those bytes by row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype("int64")
+        starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // most, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(sizes)]):
+            yield batch.slice(start, end - start), sizes[start:end]
 
 
 def _aligned(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = aligner(folder)
-        for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
-            for part in _together(texts):
-                pieces = one.both.b_ids([x or "" for x in texts[part]])
-                rows = [(*found[:2], found[3], found[2].astype("<u4").tobytes()) for found in map(one.align, texts[part], pieces)]
-                n_a, n_b, digests, links = zip(*rows)
-                columns = [pa.array(ids[part], pa.int64()), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests), pa.array(links, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+        for part, _ in _parts(batches, "text", _TEXTS):
+            texts = part.column("text").to_pylist()
+            pieces = one.both.b_ids([x or "" for x in texts])
+            rows = [(*found[:2], found[3], found[2].astype("<u4").tobytes()) for found in map(one.align, texts, pieces)]
+            n_a, n_b, digests, links = zip(*rows)
+            columns = [part.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests), pa.array(links, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
 
     return run
 
@@ -195,15 +201,16 @@ class PerfectHash:
         return found
 
 
-def _links(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, "<u4").astype("int64") for x in column.to_pylist()]
+def _links(part: pa.RecordBatch) -> np.ndarray:
+    """The links of all rows, one after another."""
+    return np.frombuffer(b"".join(part.column("links").to_pylist()), "<u4")
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(0, "int64")
-    for batch in batches:
-        seen = np.unique(np.concatenate([seen, *_links(batch.column(0))]))
-    yield pa.RecordBatch.from_arrays([pa.array(seen)], ["pair"])
+    seen = np.zeros(0, "<u4")
+    for part, _ in _parts(batches, "links", _LINKS):
+        seen = np.union1d(seen, _links(part))
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype("int64"))], ["pair"])
 
 
 def pair_counts(aligned: DataFrame) -> tuple[PerfectHash, np.ndarray]:
@@ -213,9 +220,8 @@ def pair_counts(aligned: DataFrame) -> tuple[PerfectHash, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(hashed.value.keys), "int64")
-        for batch in batches:
-            numbers = hashed.value.numbers(np.concatenate([np.zeros(0, "int64"), *_links(batch.column(0))]))
-            total += np.bincount(numbers, minlength=len(total))
+        for part, _ in _parts(batches, "links", _LINKS):
+            total += np.bincount(hashed.value.numbers(_links(part)), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     vectors = aligned.select("links").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], "int64"))
@@ -229,13 +235,13 @@ def _looked_up(shared: Broadcast, b_size: int):
         hashed, counts = shared.value
         highest = np.zeros(b_size, "int64")
         np.maximum.at(highest, hashed.keys % b_size, counts)
-        for batch in batches:
-            found = []
-            for links in _links(batch.column(4)):
-                n = counts[hashed.numbers(links)]
-                found.append((len(links), int((n == highest[links % b_size]).sum()), int(n.sum())))
-            n_links, n_best, total = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ((), (), ())))
-            columns = [*batch.columns[:3], n_links, n_links, n_best, total, batch.column(3)]
+        for part, sizes in _parts(batches, "links", _LINKS):
+            links = _links(part)
+            n = counts[hashed.numbers(links)]
+            ends = sizes.cumsum() // 4
+            by_row = lambda values: pa.array(np.diff(np.concatenate([[0], values.cumsum()])[ends], prepend=0), pa.int64())
+            n_links = pa.array(sizes // 4)
+            columns = [*part.columns[:3], n_links, n_links, by_row(n == highest[links % b_size]), by_row(n), part.column("groups_sha256")]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return run
