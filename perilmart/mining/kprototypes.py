@@ -30,7 +30,11 @@ from .features import NUMERIC
 
 _FINGERPRINT_MOD = 1_000_003
 #: Rows that a task compares with all centroids at once.
-_SLICE = 2_000
+_SLICE = 5_000
+#: Rows that a task sums up before it hands lines on.
+_HELD = 2_000_000
+#: Nominals of at most so many values are counted in an array, and coded by a broadcast table.
+_DENSE, _FEW = 5_000, 100_000
 
 
 @dataclass
@@ -93,28 +97,61 @@ def nearest(x: np.ndarray, labels: np.ndarray, cx: np.ndarray, clabels: np.ndarr
     return best.astype("int32"), dist[np.arange(len(best)), best]
 
 
-def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The nearest centroid of rows whose nominals are numbers, -1 for null."""
+def _exact(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) -> np.ndarray:
     same = (own[:, None, :] == codes[None, :, :]) & (own[:, None, :] >= 0)
     return np.argmin(_numeric_distance(x, cx) + (~same).sum(axis=2), axis=1)
 
 
+def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The nearest centroid of rows whose nominals are numbers, -1 for null.
+
+    The squares are multiplied out, so one matrix product compares all rows with
+    all centroids. Rows with two centroids nearest within its rounding are
+    compared again difference by difference.
+    """
+    if len(x) > _SLICE:
+        return np.concatenate([nearest_coded(x[i : i + _SLICE], own[i : i + _SLICE], cx, codes) for i in range(0, len(x), _SLICE)])
+    gone, never = np.isnan(x), np.isnan(cx)
+    there, middle = np.where(gone, 0.0, x), np.where(never, 0.0, cx)
+    squares, lengths = there * there, (middle * middle).sum(axis=1)
+    far = middle @ (-2 * there.T) + lengths[:, None]
+    if gone.any() or never.any():
+        # Present on one side only counts 1.
+        far += (1.0 - never) @ squares.T + never.sum(axis=1)[:, None] + (1.0 - 2 * never - middle * middle) @ gone.T.astype("float64")
+    same = np.zeros(far.shape, "int16")
+    for j, values in enumerate(np.where(codes < 0, -2, codes).T):
+        same += values[:, None] == np.ascontiguousarray(own[:, j])
+    far -= same
+    close = far <= far.min(axis=0) + 1e-12 * (squares.sum(axis=1) + lengths.max() + x.shape[1] + own.shape[1])
+    best = np.zeros(len(x), "int64")
+    for i in range(len(cx) - 1, -1, -1):
+        best[close[i]] = i
+    unsure = np.flatnonzero(close.sum(axis=0) != 1)
+    for i in range(0, len(unsure), 1_000):
+        some = unsure[i : i + 1_000]
+        best[some] = _exact(x[some], own[some], cx, codes)
+    return best
+
+
 def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...]) -> DataFrame:
     """Add ``cluster`` and ``distance`` with a vectorised (Arrow-batched)
     pandas UDF: each batch computes its n-by-k distance matrix in numpy. The
     k centroids travel with the function; rows never leave their partition."""
     cx, clabels = _centroid_arrays(centroids, nominal)
     n_numeric = len(NUMERIC)
+    known = [pd.Index(pd.unique(column[pd.notna(column)])) for column in clabels.T] if nominal else []
+    # A text that no centroid has differs from all of them, as a null does: -1.
+    codes = np.array([index.get_indexer(column) for index, column in zip(known, clabels.T)], "int64").reshape(len(nominal), -1).T
 
     @F.pandas_udf("struct<cluster:int,distance:double>")
     def nearest_udf(*cols: pd.Series) -> pd.DataFrame:
         x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols[:n_numeric]])
-        if len(cols) > n_numeric:
-            labels = np.column_stack([c.astype(object).where(c.notna(), None).to_numpy() for c in cols[n_numeric:]])
-        else:
-            labels = np.empty((len(x), 0), dtype=object)
-        best, dist = nearest(x, labels, cx, clabels)
-        return pd.DataFrame({"cluster": best, "distance": dist})
+        own = np.array([index.get_indexer(c) for index, c in zip(known, cols[n_numeric:])], "int64").reshape(len(known), -1).T
+        own = own if known else np.empty((len(x), 0), "int64")
+        best = nearest_coded(x, own, cx, codes)
+        to, gone = cx[best], np.isnan(x)
+        apart = np.where(gone | np.isnan(to), gone != np.isnan(to), (x - to) ** 2).sum(axis=1)
+        return pd.DataFrame({"cluster": best.astype("int32"), "distance": apart + ((own != codes[best]) | (own < 0)).sum(axis=1)})
 
     out = nearest_udf(*[F.col(c) for c in (*NUMERIC, *nominal)])
     return rows.withColumn("_nearest", out).select(
@@ -122,78 +159,166 @@ def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...])
     ).drop("_nearest")
 
 
-def code_rows(prepared: DataFrame, nominal: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(rows with a number for each nominal, dictionary of ``attribute``, ``value`` and ``code``).
+def _packed(m: int) -> np.dtype:
+    """A row of the rounds: its numerics, hash, and ``m`` nominals' codes and how common each is."""
+    return np.dtype([("x", "<f8", len(NUMERIC)), ("mark", "<i8"), ("own", "<i8", m), ("common", "u1", m)])
+
+
+def _pack(m: int):
+    """Writes each row as one run of bytes, which a round hands over as it is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros(batch.num_rows, _packed(m))
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            rows["mark"] = columns[0]
+            for j in range(len(NUMERIC)):
+                rows["x"][:, j] = columns[1 + j]
+            for j in range(m):
+                rows["own"][:, j], rows["common"][:, j] = columns[1 + len(NUMERIC) + 2 * j], columns[2 + len(NUMERIC) + 2 * j]
+            size = pa.binary(_packed(m).itemsize)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(size, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())], ["row"])
+
+    return run
+
+
+def _unpack(column: pa.BinaryArray, m: int) -> np.ndarray:
+    start = np.frombuffer(column.buffers()[1], "int32")[column.offset] if len(column) else 0
+    return np.frombuffer(column.buffers()[2] or b"", _packed(m), len(column), start)
+
+
+def code_rows(prepared: DataFrame, nominal: tuple[str, ...]) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """(packed rows, dictionary of ``attribute``, ``value`` and ``code``, first code and number of codes of each nominal).
 
     Codes rise with the value within an attribute. A null has code -1. Each row
-    keeps a ``mark``, a hash of its key and values.
+    keeps a ``mark``, a hash of its key and values, and for each value the
+    power of 2 that the number of rows with it reaches.
     """
     pairs = F.array(*(F.struct(F.lit(i).alias("attribute"), F.col(c).alias("value")) for i, c in enumerate(nominal)))
-    values = prepared.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
+    values = prepared.select(F.inline(pairs)).filter(F.col("value").isNotNull()).groupBy("attribute", "value").agg(F.count("*").alias("n"))
+    values = values.select("attribute", "value", F.floor(F.log2("n") + 1e-9).cast("int").alias("common"))
     dictionary = written(dense_keys(values.withColumn("pair", F.struct("attribute", "value")), "pair", "code").drop("pair"), "nominal-values")
+    spans = np.zeros((len(nominal), 2), "int64")
+    for r in dictionary.groupBy("attribute").agg(F.min("code").alias("first"), F.count("*").alias("n")).collect():
+        spans[r["attribute"]] = r["first"], r["n"]
     mark = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD)).alias("mark")
     rows = prepared.select(mark, *NUMERIC, *nominal)
-    for i, c in enumerate(nominal):
-        codes = dictionary.filter(F.col("attribute") == i).select(F.col("value").alias(c), F.col("code").alias(f"code_{i}"))
-        rows = rows.join(codes, c, "left").drop(c)
-    return written(rows.fillna(-1, [f"code_{i}" for i in range(len(nominal))]), "coded-rows"), dictionary
-
-
-def _summaries(cx: np.ndarray, codes: np.ndarray):
-    """Assigns rows to the nearest centroid and sums each batch up by cluster.
+    for i, c in sorted(enumerate(nominal), key=lambda x: -spans[x[0], 1]):
+        codes = dictionary.filter(F.col("attribute") == i).select(F.col("value").alias(c), F.col("code").alias(f"code_{i}"), F.col("common").alias(f"common_{i}"))
+        rows = rows.join(F.broadcast(codes) if spans[i, 1] <= _FEW else codes, c, "left").drop(c)
+    coded = [F.coalesce(f"{kind}_{i}", F.lit(none)).alias(f"{kind}_{i}") for i in range(len(nominal)) for kind, none in (("code", -1), ("common", 0))]
+    return written(rows.select("mark", *NUMERIC, *coded).mapInArrow(_pack(len(nominal)), "row binary"), "coded-rows"), dictionary, spans
+
+
+class _Counts:
+    """Counts of (cluster, value) for one nominal; values too rare to be a mode are left out."""
+
+    def __init__(self, k: int, first: int, n: int, least: np.ndarray):
+        self.k, self.first, self.n, self.least = k, first, max(n, 1), least
+        self.dense = np.zeros(k * self.n, "int64") if self.n <= _DENSE else None
+        self.keys: list[np.ndarray] = []
+        self.single = np.full(k, np.iinfo("int64").max)
+
+    def add(self, cluster: np.ndarray, own: np.ndarray, common: np.ndarray) -> None:
+        keys = cluster * self.n + (own - self.first)
+        if self.dense is not None:
+            self.dense += np.bincount(keys[own >= 0], minlength=len(self.dense))
+            return
+        there = (own >= 0) & (common >= self.least[cluster])
+        # Of values that one row has, only a cluster's smallest can be its mode.
+        alone = there & (common == 0)
+        np.minimum.at(self.single, cluster[alone], own[alone])
+        self.keys.append(keys[there & ~alone])
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cluster, code and number of rows."""
+        if self.dense is not None:
+            keys = np.flatnonzero(self.dense)
+            return keys // self.n, keys % self.n + self.first, self.dense[keys]
+        keys, n = np.unique(np.concatenate([np.empty(0, "int64"), *self.keys]), return_counts=True)
+        one = np.flatnonzero(self.single < np.iinfo("int64").max)
+        return np.append(keys // self.n, one), np.append(keys % self.n + self.first, self.single[one]), np.append(n, one * 0 + 1)
+
+
+def _summaries(cx: np.ndarray, codes: np.ndarray, spans: np.ndarray, least: np.ndarray):
+    """Assigns rows to the nearest centroid and sums them up by cluster.
 
     A cluster has one line of attribute -1 with its size and marks, one for each
     numeric (counted from 1000), and one for each value of each nominal.
     """
     names = ["cluster", "attribute", "code", "n", "total", "marks"]
     kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+    k, m = codes.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in whole.columns[1 : 1 + len(NUMERIC)]])
-            own = np.column_stack([np.empty((len(x), 0), "int64"), *(c.to_numpy() for c in whole.columns[1 + len(NUMERIC) :])]).astype("int64")
-            best = [nearest_coded(x[i : i + _SLICE], own[i : i + _SLICE], cx, codes) for i in range(0, len(x), _SLICE)]
-            if not best:
-                continue
-            cluster, k = np.concatenate(best), len(cx)
-            marks = np.zeros(k, "int64")
-            np.add.at(marks, cluster, whole.column(0).to_numpy())
-            sizes, ids, none = np.bincount(cluster, minlength=k), np.arange(k), np.zeros(k, "int64")
-            lines = [(ids, none - 1, none, sizes, none.astype("float64"), marks)]
+        def lines():
+            none = ids * 0
+            yield ids, none - 1, none, sizes, none * 0.0, marks
             for j in range(len(NUMERIC)):
-                there = ~np.isnan(x[:, j])
-                total = np.bincount(cluster[there], x[there, j], minlength=k)
-                lines.append((ids, none + 1000 + j, none, np.bincount(cluster[there], minlength=k), total, none))
-            for j in range(own.shape[1]):
-                there = own[:, j] >= 0
-                found, n = np.unique(np.stack([cluster[there], own[there, j]]), axis=1, return_counts=True)
-                none = np.zeros(len(n), "int64")
-                lines.append((found[0], none + j, found[1], n, none.astype("float64"), none))
-            columns = [np.concatenate(c) for c in zip(*lines)]
-            there = columns[3] > 0
-            yield pa.RecordBatch.from_arrays([pa.array(c[there], t) for c, t in zip(columns, kinds)], names)
+                yield ids, none + 1000 + j, none, there[j], totals[j], none
+            for j, c in enumerate(counts):
+                cluster, code, n = c.lines()
+                yield cluster, cluster * 0 + j, code, n, cluster * 0.0, cluster * 0
+
+        def summed() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*lines())]
+            found = columns[3] > 0
+            return pa.RecordBatch.from_arrays([pa.array(c[found], t) for c, t in zip(columns, kinds)], names)
+
+        ids, held = np.arange(k), 0
+        for batch in batches:
+            if not held:
+                sizes, marks = np.zeros(k, "int64"), np.zeros(k, "int64")
+                there, totals = np.zeros((len(NUMERIC), k), "int64"), np.zeros((len(NUMERIC), k))
+                counts = [_Counts(k, *spans[j], least[:, j]) for j in range(m)]
+            rows = _unpack(batch.column(0), m)
+            x, own = np.ascontiguousarray(rows["x"]), np.ascontiguousarray(rows["own"])
+            cluster = nearest_coded(x, own, cx, codes)
+            n = np.bincount(cluster, minlength=k)
+            sizes += n
+            # Marks are below 2 ** 20, so these sums are exact.
+            marks += np.bincount(cluster, rows["mark"], minlength=k).astype("int64")
+            for j, column in enumerate(x.T):
+                gone = np.isnan(column)
+                whole = not gone.any()
+                there[j] += n if whole else np.bincount(cluster[~gone], minlength=k)
+                totals[j] += np.bincount(cluster, column if whole else np.where(gone, 0.0, column), minlength=k)
+            for j, c in enumerate(counts):
+                c.add(cluster, own[:, j], rows["common"][:, j])
+            held += len(rows)
+            if held >= _HELD:
+                yield summed()
+                held = 0
+        if held:
+            yield summed()
 
     return run
 
 
-def _cluster_statistics(coded: DataFrame, cx: np.ndarray, codes: np.ndarray) -> dict[int, dict]:
-    """Per cluster: size, fingerprint, numeric means and codes of the nominal modes (ties to the lowest)."""
+def _cluster_statistics(coded: DataFrame, cx: np.ndarray, codes: np.ndarray, spans: np.ndarray, least: np.ndarray) -> dict[int, dict]:
+    """Per cluster: size, fingerprint, numeric means, and codes and counts of the nominal modes (ties to the lowest).
+
+    A mode is right if its count reaches 2 ** ``least``: values that fewer rows have are not counted.
+    """
     schema = "cluster int, attribute int, code long, n long, total double, marks long"
-    counted = coded.mapInArrow(_summaries(cx, codes), schema).groupBy("cluster", "attribute", "code").agg(
+    counted = coded.mapInArrow(_summaries(cx, codes, spans, least), schema).groupBy("cluster", "attribute", "code").agg(
         *(F.sum(c).alias(c) for c in ("n", "total", "marks"))
     )
     picked = counted.groupBy("cluster", "attribute").agg(
-        *(F.sum(c).alias(c) for c in ("n", "total", "marks")), F.min_by("code", F.struct(-F.col("n"), "code")).alias("mode")
+        *(F.sum(c).alias(c) for c in ("total", "marks")), F.max("n").alias("n"), F.min_by("code", F.struct(-F.col("n"), "code")).alias("mode")
     )
     stats: dict[int, dict] = {}
     for r in picked.collect():
-        entry = stats.setdefault(r["cluster"], {"means": np.full(cx.shape[1], np.nan), "modes": np.full(codes.shape[1], -1)})
+        m = codes.shape[1]
+        entry = stats.setdefault(r["cluster"], {"means": np.full(cx.shape[1], np.nan), "modes": np.full(m, -1), "counts": np.zeros(m, "int64")})
         if r["attribute"] < 0:
             entry["members"] = (r["n"], r["marks"])
         elif r["attribute"] >= 1000:
             entry["means"][r["attribute"] - 1000] = r["total"] / r["n"]
         else:
-            entry["modes"][r["attribute"]] = r["mode"]
+            entry["modes"][r["attribute"]], entry["counts"][r["attribute"]] = r["mode"], r["n"]
+    if any((entry["counts"] < (1 << least[i]))[least[i] > 0].any() for i, entry in stats.items()):
+        return _cluster_statistics(coded, cx, codes, spans, least * 0)
     return stats
 
 
@@ -236,12 +361,12 @@ def fit(
     Stops when no row moves, or after ``max_iter`` rounds. Either way the
     centroids are the means and modes of the last round's members.
     """
-    coded, dictionary = code_rows(prepared, nominal)
+    coded, dictionary, spans = code_rows(prepared, nominal)
     seeds = seed_centroids(prepared, k, seed, nominal)
     cx, codes = _centroid_arrays(seeds, nominal)[0], _codes(dictionary, seeds, nominal)
-    previous = None
+    previous, least = None, np.zeros(codes.shape, "int64")
     for iterations in range(1, max_iter + 1):
-        stats = _cluster_statistics(coded, cx, codes)
+        stats = _cluster_statistics(coded, cx, codes, spans, least)
         # An empty cluster is nearest to no row, so leaving it out moves none.
         kept = sorted(stats)
         anchors = [cx[i] for i in kept], [codes[i] for i in kept]
@@ -252,4 +377,6 @@ def fit(
             centroids, last = _named(dictionary, means, modes, nominal), _named(dictionary, *anchors, nominal)
             return ClusterModel(centroids, [size for size, _ in members], iterations, nominal, last, converged)
         previous, cx, codes = members, np.array(means), np.array(modes)
+        # A mode seldom loses three quarters of its rows in a round, so rarer values need no count.
+        least = np.log2(np.maximum([stats[i]["counts"] // 4 for i in kept], 1)).astype("int64").reshape(codes.shape)
     raise ValueError("max_iter must be at least 1")

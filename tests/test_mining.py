@@ -196,3 +196,38 @@ def test_changed_warehouse_is_fitted_anew(spark, odd, tmp_path):
     assert reports.clustering_run(spark, root, k=2, max_iter=1) is first
     load_mart(spark, odd).fact.limit(50).write.mode("append").parquet(f"{root}/fact_event.parquet")
     assert sum(reports.clustering_run(spark, root, k=2, max_iter=1).model.sizes) > sum(first.model.sizes)
+
+
+def test_fit_counts_texts_that_nearly_all_differ(spark):
+    # Made-up rows: more texts than are counted in an array, few of them shared, in two heaps.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(7_000):
+        text = f"shared {i % 2}" if i % 5 == 0 else f"pair {i // 4}" if i % 5 == 1 else None if i % 5 == 2 else f"text {i}"
+        rows.append({"event_key": i, **{n: round(float(rng.normal(i % 2 / 4, 0.1)), 2) for n in NUMERIC}, "country": f"c{i % 3}", "summary": text})
+    nominal = ("country", "summary")
+    schema = ", ".join(["event_key long", *(f"{n} double" for n in NUMERIC), "country string, summary string"])
+    prepared = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    seeds = [(c.numeric, c.nominal) for c in kprototypes.seed_centroids(prepared, 3, 10, nominal)]
+    model = kprototypes.fit(prepared, k=3, nominal=nominal)
+    where, centroids = plain_fit(rows, 3, seeds, nominal)
+    assert model.sizes == [where.count(i) for i in range(len(centroids))]
+    for found, (numeric, labels) in zip(model.centroids, centroids):
+        assert found.numeric == pytest.approx(numeric) and found.nominal == labels
+
+
+def test_texts_of_one_row_are_one_line_of_a_cluster():
+    counts = kprototypes._Counts(2, 100, 1_000_000, np.zeros(2, "int64"))
+    own = np.arange(100, 50_100)
+    counts.add(own % 2, own, np.zeros(len(own), "uint8"))
+    assert [c.tolist() for c in counts.lines()] == [[0, 1], [100, 101], [1, 1]]
+
+
+def test_nearest_by_products_equals_nearest_by_differences():
+    rng = np.random.default_rng(3)
+    x, own = rng.random((4_000, len(NUMERIC))).round(1), rng.integers(-1, 3, (4_000, 5))
+    x[rng.random(x.shape) < 0.1] = np.nan
+    cx, codes = x[:9].copy(), own[:9].copy()
+    cx[6], codes[6] = cx[2], codes[2]
+    labels = np.where(own < 0, None, own.astype(object))
+    assert (kprototypes.nearest_coded(x, own, cx, codes) == nearest(x, labels, cx, labels[[0, 1, 2, 3, 4, 5, 2, 7, 8]])[0]).all()
