@@ -34,6 +34,9 @@ from ..plans.register import quarantine_reason, split_register, type_register
 from ..session import job_dir
 from ..sources.tables import province_aliases, table_path
 
+#: Most parts that the running totals of a stream are kept in.
+STATE_PARTS = 8
+
 
 def register_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The register feed as a stream. ``source`` is the landing folder or a single file.
@@ -46,9 +49,21 @@ def register_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
-def _run(writer: DataStreamWriter, out_dir: str) -> None:
-    """Process what has arrived since the last run over the same checkpoint, then stop."""
-    writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start().awaitTermination()
+def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
+    """Process what has arrived since the last run over the same checkpoint, then stop.
+
+    A stream keeps the settings that it starts with. Its state is a row per
+    province or day however much arrives, so every batch keeps it in a few
+    parts, not in as many as the session shuffles large tables into.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), STATE_PARTS)))
+    try:
+        query = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
+    query.awaitTermination()
 
 
 def stage_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -60,7 +75,7 @@ def stage_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     table = os.path.join(out_dir, "staged")
     clean, quarantine = split_register(register_stream(spark, source))
     rows = clean.withColumn("reason", F.lit("clean")).unionByName(quarantine)
-    _run(rows.writeStream.format("parquet").option("path", table).partitionBy("reason"), out_dir)
+    _run(spark, rows.writeStream.format("parquet").option("path", table).partitionBy("reason"), out_dir)
     return spark.read.schema(rows.schema).parquet(table).filter("reason = 'clean'").select(*clean.columns)
 
 
@@ -88,7 +103,7 @@ def casualty_totals_stream(spark: SparkSession, source: str, rules: dict[str, st
     totals = clean.groupBy(parse_place_compat(F.col("place"), rules)["province"].alias("province")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("fatalities").alias("fatalities"), F.sum("injured").alias("injured")
     )
-    _run(_append_totals(totals, table), out_dir)
+    _run(spark, _append_totals(totals, table), out_dir)
     return _latest_totals(spark, table).select("province", "events", "fatalities", "injured")
 
 
@@ -105,7 +120,7 @@ def daily_intake_stream(spark: SparkSession, source: str, out_dir: str, days: in
     daily = rows.groupBy(F.to_date("received_at").alias("intake_day")).agg(
         F.count(F.lit(1)).alias("rows_received"), F.count_if(late).alias("late_rows")
     )
-    _run(_append_totals(daily, table), out_dir)
+    _run(spark, _append_totals(daily, table), out_dir)
     return _latest_totals(spark, table).select("intake_day", "rows_received", "late_rows")
 
 

@@ -79,3 +79,16 @@ def test_streams_stopped_between_files_equal_batch(spark, odd, tmp_path):
 def test_single_file_is_streamed(spark, odd, tmp_path):
     staged = register_stream.stage_stream(spark, table_path(odd, "event_register"), str(tmp_path))
     assert staged.count() == register.read_clean_register(spark, odd).count()
+
+
+def test_state_of_totals_has_few_parts_whatever_the_session_shuffles_into(spark, odd, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        daily = register_stream.daily_intake_stream(spark, table_path(odd, "event_register"), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert daily.agg(F.sum("rows_received")).first()[0] == raw_register(spark, odd).count()
+    parts = [p for p in os.listdir(tmp_path / "_checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == register_stream.STATE_PARTS
