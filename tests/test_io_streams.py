@@ -92,3 +92,15 @@ def test_state_of_totals_has_few_parts_whatever_the_session_shuffles_into(spark,
     assert daily.agg(F.sum("rows_received")).first()[0] == raw_register(spark, odd).count()
     parts = [p for p in os.listdir(tmp_path / "_checkpoint/state/0") if p.isdigit()]
     assert len(parts) == register_stream.STATE_PARTS
+
+
+def test_province_totals_keep_their_state_in_few_parts(spark, odd, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rules = alias_rules(province_aliases(spark, odd))
+        totals = register_stream.casualty_totals_stream(spark, table_path(odd, "event_register"), rules, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert totals.agg(F.sum("events")).first()[0] == register.read_clean_register(spark, odd).count()
+    assert len([p for p in os.listdir(tmp_path / "_checkpoint/state/0") if p.isdigit()]) == register_stream.STATE_PARTS
