@@ -9,7 +9,9 @@ rounds compare and count numbers, however long the texts are. Each round is one
 distributed job over the coded rows: a task assigns its rows to their nearest
 centroid in Arrow batches and returns, per cluster, sums and value counts, which
 Spark adds up. Only the k clusters' sizes, means, modes and a membership
-fingerprint reach the driver. The fit stops when no row changes cluster (the
+fingerprint reach the driver. Once the centroids move little, rows that are
+nearer to their own by more than such moves can make up are summed up for good,
+and the rounds compare only the rest. The fit stops when no row changes cluster (the
 fingerprints of two consecutive rounds agree) or after ``max_iter`` rounds.
 """
 
@@ -35,6 +37,8 @@ _SLICE = 5_000
 _HELD = 2_000_000
 #: Nominals of at most so many values are counted in an array, and coded by a broadcast table.
 _DENSE, _FEW = 5_000, 100_000
+#: Rounds over fewer rows than this are short, so no rows are set apart from them.
+_MANY = 1_000_000
 
 
 @dataclass
@@ -102,15 +106,18 @@ def _exact(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) ->
     return np.argmin(_numeric_distance(x, cx) + (~same).sum(axis=2), axis=1)
 
 
-def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndarray, lead: np.ndarray | None = None) -> np.ndarray:
     """The nearest centroid of rows whose nominals are numbers, -1 for null.
 
+    ``lead``, if given, is filled with how much farther the second nearest is.
+
     The squares are multiplied out, so one matrix product compares all rows with
     all centroids. Rows with two centroids nearest within its rounding are
     compared again difference by difference.
     """
     if len(x) > _SLICE:
-        return np.concatenate([nearest_coded(x[i : i + _SLICE], own[i : i + _SLICE], cx, codes) for i in range(0, len(x), _SLICE)])
+        slices = [slice(i, i + _SLICE) for i in range(0, len(x), _SLICE)]
+        return np.concatenate([nearest_coded(x[i], own[i], cx, codes, None if lead is None else lead[i]) for i in slices])
     gone, never = np.isnan(x), np.isnan(cx)
     there, middle = np.where(gone, 0.0, x), np.where(never, 0.0, cx)
     squares, lengths = there * there, (middle * middle).sum(axis=1)
@@ -122,6 +129,8 @@ def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndar
     for j, values in enumerate(np.where(codes < 0, -2, codes).T):
         same += values[:, None] == np.ascontiguousarray(own[:, j])
     far -= same
+    if lead is not None:
+        lead[:] = np.subtract(*np.partition(far, 1, axis=0)[1::-1]) if len(cx) > 1 else np.inf
     close = far <= far.min(axis=0) + 1e-12 * (squares.sum(axis=1) + lengths.max() + x.shape[1] + own.shape[1])
     best = np.zeros(len(x), "int64")
     for i in range(len(cx) - 1, -1, -1):
@@ -240,88 +249,183 @@ class _Counts:
         return np.append(keys // self.n, one), np.append(keys % self.n + self.first, self.single[one]), np.append(n, one * 0 + 1)
 
 
-def _summaries(cx: np.ndarray, codes: np.ndarray, spans: np.ndarray, least: np.ndarray):
-    """Assigns rows to the nearest centroid and sums them up by cluster.
+_LINE = "cluster int, attribute int, code long, n long, total double, marks long"
+_LINE_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+
+
+class _Sums:
+    """What rows add up to by cluster.
 
     A cluster has one line of attribute -1 with its size and marks, one for each
     numeric (counted from 1000), and one for each value of each nominal.
     """
-    names = ["cluster", "attribute", "code", "n", "total", "marks"]
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+
+    def __init__(self, k: int, spans: np.ndarray, least: np.ndarray):
+        self.k, self.sizes, self.marks = k, np.zeros(k, "int64"), np.zeros(k, "int64")
+        self.there, self.totals = np.zeros((len(NUMERIC), k), "int64"), np.zeros((len(NUMERIC), k))
+        self.counts = [_Counts(k, *span, least[:, j]) for j, span in enumerate(spans)]
+
+    def add(self, rows: np.ndarray, cluster: np.ndarray) -> None:
+        n = np.bincount(cluster, minlength=self.k)
+        self.sizes += n
+        # Marks are below 2 ** 20, so these sums are exact.
+        self.marks += np.bincount(cluster, rows["mark"], minlength=self.k).astype("int64")
+        for j, column in enumerate(np.ascontiguousarray(rows["x"].T)):
+            gone = np.isnan(column)
+            whole = not gone.any()
+            self.there[j] += n if whole else np.bincount(cluster[~gone], minlength=self.k)
+            self.totals[j] += np.bincount(cluster, column if whole else np.where(gone, 0.0, column), minlength=self.k)
+        for j, c in enumerate(self.counts):
+            c.add(cluster, rows["own"][:, j], rows["common"][:, j])
+
+    def lines(self) -> list[pa.Array]:
+        ids = np.arange(self.k)
+        none = ids * 0
+        found = [(ids, none - 1, none, self.sizes, none * 0.0, self.marks)]
+        found += [(ids, none + 1000 + j, none, self.there[j], self.totals[j], none) for j in range(len(NUMERIC))]
+        for j, c in enumerate(self.counts):
+            cluster, code, n = c.lines()
+            found.append((cluster, cluster * 0 + j, code, n, cluster * 0.0, cluster * 0))
+        columns = [np.concatenate(c) for c in zip(*found)]
+        return [pa.array(c[columns[3] > 0], t) for c, t in zip(columns, _LINE_TYPES)]
+
+
+def _summaries(cx: np.ndarray, codes: np.ndarray, spans: np.ndarray, least: np.ndarray, slack: float | None = None):
+    """Assigns rows to the nearest centroid and sums them up by cluster.
+
+    With ``slack``, rows whose second nearest centroid is farther by more than
+    that are ``settled`` and summed up apart; the others are also handed on.
+    """
+    names = [field.split()[0] for field in _LINE.split(", ")] + ([] if slack is None else ["settled", "row"])
     k, m = codes.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def lines():
-            none = ids * 0
-            yield ids, none - 1, none, sizes, none * 0.0, marks
-            for j in range(len(NUMERIC)):
-                yield ids, none + 1000 + j, none, there[j], totals[j], none
-            for j, c in enumerate(counts):
-                cluster, code, n = c.lines()
-                yield cluster, cluster * 0 + j, code, n, cluster * 0.0, cluster * 0
-
-        def summed() -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*lines())]
-            found = columns[3] > 0
-            return pa.RecordBatch.from_arrays([pa.array(c[found], t) for c, t in zip(columns, kinds)], names)
+        def summed() -> Iterator[pa.RecordBatch]:
+            for settled, part in enumerate(sums):
+                lines = part.lines()
+                more = [] if slack is None else [pa.array(np.full(len(lines[0]), bool(settled))), pa.nulls(len(lines[0]), pa.binary())]
+                yield pa.RecordBatch.from_arrays(lines + more, names)
 
-        ids, held = np.arange(k), 0
+        held = 0
         for batch in batches:
             if not held:
-                sizes, marks = np.zeros(k, "int64"), np.zeros(k, "int64")
-                there, totals = np.zeros((len(NUMERIC), k), "int64"), np.zeros((len(NUMERIC), k))
-                counts = [_Counts(k, *spans[j], least[:, j]) for j in range(m)]
+                sums = [_Sums(k, spans, least) for _ in range(1 if slack is None else 2)]
             rows = _unpack(batch.column(0), m)
             x, own = np.ascontiguousarray(rows["x"]), np.ascontiguousarray(rows["own"])
-            cluster = nearest_coded(x, own, cx, codes)
-            n = np.bincount(cluster, minlength=k)
-            sizes += n
-            # Marks are below 2 ** 20, so these sums are exact.
-            marks += np.bincount(cluster, rows["mark"], minlength=k).astype("int64")
-            for j, column in enumerate(x.T):
-                gone = np.isnan(column)
-                whole = not gone.any()
-                there[j] += n if whole else np.bincount(cluster[~gone], minlength=k)
-                totals[j] += np.bincount(cluster, column if whole else np.where(gone, 0.0, column), minlength=k)
-            for j, c in enumerate(counts):
-                c.add(cluster, own[:, j], rows["common"][:, j])
+            if slack is None:
+                sums[0].add(rows, nearest_coded(x, own, cx, codes))
+            else:
+                lead = np.empty(len(rows))
+                cluster = nearest_coded(x, own, cx, codes, lead)
+                # What a centroid's move can change is known for numerics from 0 to 1.
+                settled = (lead > slack) & ~((x < 0) | (x > 1)).any(axis=1)
+                sums[1].add(rows[settled], cluster[settled])
+                sums[0].add(rows[~settled], cluster[~settled])
+                left = batch.column(0).filter(pa.array(~settled))
+                yield pa.RecordBatch.from_arrays([*(pa.nulls(len(left), t) for t in (*_LINE_TYPES, pa.bool_())), left], names)
             held += len(rows)
             if held >= _HELD:
-                yield summed()
+                yield from summed()
                 held = 0
         if held:
-            yield summed()
+            yield from summed()
 
     return run
 
 
-def _cluster_statistics(coded: DataFrame, cx: np.ndarray, codes: np.ndarray, spans: np.ndarray, least: np.ndarray) -> dict[int, dict]:
-    """Per cluster: size, fingerprint, numeric means, and codes and counts of the nominal modes (ties to the lowest).
+def _added_up(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("cluster", "attribute", "code").agg(*(F.sum(c).alias(c) for c in ("n", "total", "marks")))
 
-    A mode is right if its count reaches 2 ** ``least``: values that fewer rows have are not counted.
-    """
-    schema = "cluster int, attribute int, code long, n long, total double, marks long"
-    counted = coded.mapInArrow(_summaries(cx, codes, spans, least), schema).groupBy("cluster", "attribute", "code").agg(
-        *(F.sum(c).alias(c) for c in ("n", "total", "marks"))
-    )
-    picked = counted.groupBy("cluster", "attribute").agg(
+
+def _cluster_statistics(lines: DataFrame, m: int) -> dict[int, dict]:
+    """Per cluster: size, fingerprint, numeric means, and codes and counts of the nominal modes (ties to the lowest)."""
+    picked = _added_up(lines).groupBy("cluster", "attribute").agg(
         *(F.sum(c).alias(c) for c in ("total", "marks")), F.max("n").alias("n"), F.min_by("code", F.struct(-F.col("n"), "code")).alias("mode")
     )
     stats: dict[int, dict] = {}
     for r in picked.collect():
-        m = codes.shape[1]
-        entry = stats.setdefault(r["cluster"], {"means": np.full(cx.shape[1], np.nan), "modes": np.full(m, -1), "counts": np.zeros(m, "int64")})
+        entry = stats.setdefault(r["cluster"], {"means": np.full(len(NUMERIC), np.nan), "modes": np.full(m, -1), "counts": np.zeros(m, "int64")})
         if r["attribute"] < 0:
             entry["members"] = (r["n"], r["marks"])
         elif r["attribute"] >= 1000:
             entry["means"][r["attribute"] - 1000] = r["total"] / r["n"]
         else:
             entry["modes"][r["attribute"]], entry["counts"][r["attribute"]] = r["mode"], r["n"]
-    if any((entry["counts"] < (1 << least[i]))[least[i] > 0].any() for i, entry in stats.items()):
-        return _cluster_statistics(coded, cx, codes, spans, least * 0)
     return stats
 
 
+def reach(cx: np.ndarray, codes: np.ndarray, to: np.ndarray, to_codes: np.ndarray) -> float:
+    """The most that any row's lead can shrink when the centroids move, its numerics being null or from 0 to 1."""
+    if cx.shape != to.shape or (np.isnan(cx) != np.isnan(to)).any():
+        return np.inf
+    # A squared difference changes by (to - cx) * (to + cx - 2 * x), which is most at an end of x.
+    ends = np.nan_to_num(np.stack([(to - cx) * (to + cx), (to - cx) * (to + cx - 2)]))
+    changed = (codes != to_codes).sum(axis=1)
+    farther, nearer = (np.maximum(e, 0).max(axis=0).sum(axis=1) + changed for e in (ends, -ends))
+    return float(farther.max() + nearer.max())
+
+
+@dataclass
+class _Open:
+    """The rows that may still change cluster while no lead can have shrunk by ``slack`` since the given centroids."""
+
+    rows: DataFrame
+    n: int
+    settled: DataFrame | None
+    slack: float
+    cx: np.ndarray
+    codes: np.ndarray
+    least: np.ndarray
+
+    def holds(self, cx: np.ndarray, codes: np.ndarray) -> bool:
+        return reach(self.cx, self.codes, cx, codes) + 1e-9 < self.slack
+
+
+class _Rounds:
+    """Assigns all rows to centroids, round after round, and compares only those that may have moved.
+
+    ``open`` narrows from all rows to fewer and fewer. When the centroids have
+    moved too far for a step, the rounds go back to the rows before it.
+    """
+
+    def __init__(self, coded: DataFrame, spans: np.ndarray):
+        self.coded, self.spans, self.open = coded, spans, []
+        self.last: tuple[np.ndarray, np.ndarray] | None = None
+        self.n = coded.count()
+
+    def statistics(self, cx: np.ndarray, codes: np.ndarray, least: np.ndarray) -> dict[int, dict]:
+        """:func:`_cluster_statistics` of all rows.
+
+        A mode is right if its count reaches 2 ** ``least``: values that fewer rows have are not counted.
+        """
+        moved = reach(*self.last, cx, codes) if self.last else np.inf
+        self.last = cx, codes
+        self.open = self.open[: next((i for i, o in enumerate(self.open) if not o.holds(cx, codes)), len(self.open))]
+        top = self.open[-1] if self.open else _Open(self.coded, self.n, None, 2.0, cx, codes, least)
+        slack = max(8 * moved, 1e-6)
+        if top.n >= _MANY and slack <= top.slack / 4:
+            lines = self._narrow(top, cx, codes, least, slack)
+            top = self.open[-1]
+        else:
+            lines = top.rows.mapInArrow(_summaries(cx, codes, self.spans, least), _LINE)
+        stats = _cluster_statistics(lines.unionByName(top.settled) if top.settled else lines, codes.shape[1])
+        least = np.maximum(least, top.least)
+        if any((entry["counts"] < (1 << least[i]))[least[i] > 0].any() for i, entry in stats.items()):
+            self.open = []
+            return _cluster_statistics(self.coded.mapInArrow(_summaries(cx, codes, self.spans, least * 0), _LINE), codes.shape[1])
+        return stats
+
+    def _narrow(self, top: _Open, cx: np.ndarray, codes: np.ndarray, least: np.ndarray, slack: float) -> DataFrame:
+        """Sum up for good the rows of ``top`` that lead by more than ``slack``; the lines of the others."""
+        both = written(top.rows.mapInArrow(_summaries(cx, codes, self.spans, least, slack), f"{_LINE}, settled boolean, row binary"), "open-rows")
+        names = [field.split()[0] for field in _LINE.split(", ")]
+        settled = both.filter("settled").select(names)
+        settled = written(_added_up(settled.unionByName(top.settled) if top.settled else settled), "settled-rows")
+        rows = both.filter(F.col("row").isNotNull()).select("row")
+        self.open.append(_Open(rows, rows.count(), settled, slack, cx, codes, np.maximum(least, top.least)))
+        return both.filter("not settled").select(names)
+
+
 def seed_rows(prepared: DataFrame, k: int, seed: int, nominal: tuple[str, ...]) -> DataFrame:
     """k distinct attribute tuples picked pseudo-randomly but reproducibly by
     ``seed``: distinct tuples are hashed with the seed and the k smallest
@@ -364,9 +468,9 @@ def fit(
     coded, dictionary, spans = code_rows(prepared, nominal)
     seeds = seed_centroids(prepared, k, seed, nominal)
     cx, codes = _centroid_arrays(seeds, nominal)[0], _codes(dictionary, seeds, nominal)
-    previous, least = None, np.zeros(codes.shape, "int64")
+    previous, least, rounds = None, np.zeros(codes.shape, "int64"), _Rounds(coded, spans)
     for iterations in range(1, max_iter + 1):
-        stats = _cluster_statistics(coded, cx, codes, spans, least)
+        stats = rounds.statistics(cx, codes, least)
         # An empty cluster is nearest to no row, so leaving it out moves none.
         kept = sorted(stats)
         anchors = [cx[i] for i in kept], [codes[i] for i in kept]

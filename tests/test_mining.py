@@ -216,6 +216,45 @@ def test_fit_counts_texts_that_nearly_all_differ(spark):
         assert found.numeric == pytest.approx(numeric) and found.nominal == labels
 
 
+def test_rounds_compare_only_rows_that_may_still_move(spark, monkeypatch):
+    # Made-up rows in two overlapping heaps, a few of them without a text.
+    monkeypatch.setattr(kprototypes, "_MANY", 1)
+    left, narrow = [], kprototypes._Rounds._narrow
+
+    def watched(rounds, *args):
+        lines = narrow(rounds, *args)
+        left.append(rounds.open[-1].n)
+        return lines
+
+    monkeypatch.setattr(kprototypes._Rounds, "_narrow", watched)
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(3_000):
+        numeric = {n: float(np.clip(rng.normal(0.4 + i % 2 / 5, 0.15), 0, 1)) for n in NUMERIC}
+        rows.append({"event_key": i, **numeric, "country": None if i % 50 == 0 else f"c{i % 3}"})
+    schema = ", ".join(["event_key long", *(f"{n} double" for n in NUMERIC), "country string"])
+    prepared = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    seeds = [(c.numeric, c.nominal) for c in kprototypes.seed_centroids(prepared, 4, 10, ("country",))]
+    model = kprototypes.fit(prepared, k=4, nominal=("country",))
+    where, centroids = plain_fit(rows, 4, seeds, ("country",))
+    assert model.converged and model.sizes == [where.count(i) for i in range(len(centroids))]
+    for found, (numeric, labels) in zip(model.centroids, centroids):
+        assert found.numeric == pytest.approx(numeric) and found.nominal == labels
+    assert left and min(left) < len(rows) / 4
+
+
+def test_leads_shrink_by_no_more_than_the_reach_of_a_move():
+    rng = np.random.default_rng(13)
+    x, own = rng.random((2_000, len(NUMERIC))), rng.integers(-1, 3, (2_000, 3))
+    cx, codes = rng.random((6, len(NUMERIC))), rng.integers(0, 3, (6, 3))
+    to = np.clip(cx + rng.normal(0, 0.01, cx.shape), 0, 1)
+    lead = np.empty(len(x))
+    before, after = kprototypes.nearest_coded(x, own, cx, codes, lead), kprototypes.nearest_coded(x, own, to, codes)
+    far = lead > kprototypes.reach(cx, codes, to, codes)
+    assert far.any() and (before != after).any() and (before == after)[far].all()
+    assert kprototypes.reach(cx, codes, cx[:5], codes[:5]) == np.inf
+
+
 def test_texts_of_one_row_are_one_line_of_a_cluster():
     counts = kprototypes._Counts(2, 100, 1_000_000, np.zeros(2, "int64"))
     own = np.arange(100, 50_100)
