@@ -19,7 +19,7 @@ from .. import schema as S
 from ..functions.dates import date_attributes
 from ..functions.money import add_present
 from ..functions.places import parse_place_compat
-from ..operators.star import date_role
+from ..operators.star import date_role, join_members
 from ..sources.tables import Mart
 
 NUMERIC = S.NUMERIC_FEATURES
@@ -41,15 +41,11 @@ def denormalize(mart: Mart) -> DataFrame:
         F.col("date_key").alias("ed_date_key"),
         *[F.col(c).alias(f"ed_{c}") for c in date_cols],
     )
-    costs = mart.costs.select(F.col("costs_key").alias("_cost_key"), *mart.costs.columns)
-    joined = (
-        mart.fact.join(start, "start_date_key", "inner")
-        .join(end, "end_date_key", "inner")
-        .join(costs, F.col("cost_key") == F.col("_cost_key"), "inner")
-        .join(mart.disaster, "disaster_key", "inner")
-        .join(mart.location, "location_key", "inner")
-        .join(mart.summary, "summary_key", "inner")
-    )
+    costs = mart.costs.select(F.col("costs_key").alias("cost_key"), *mart.costs.columns)
+    joined = join_members(mart.fact, {
+        "start_date_key": start, "end_date_key": end, "cost_key": costs,
+        "disaster_key": mart.disaster, "location_key": mart.location, "summary_key": mart.summary,
+    })
     columns = (
         mart.fact.columns
         + ["sd_date_key"] + [f"sd_{c}" for c in date_cols]
@@ -73,16 +69,11 @@ def feature_table(mart: Mart) -> DataFrame:
     )
     location = mart.location.select("location_key", "city", "province", "country", "canada")
     summary = mart.summary.select("summary_key", "summary")
-    joined = (
-        mart.fact.select("event_key", "start_date_key", "end_date_key", "cost_key", "disaster_key",
-                         "location_key", "summary_key", *S.MEASURE_COLUMNS)
-        .join(start, "start_date_key", "inner")
-        .join(end, "end_date_key", "inner")
-        .join(costs, "cost_key", "inner")
-        .join(disaster, "disaster_key", "inner")
-        .join(location, "location_key", "inner")
-        .join(summary, "summary_key", "inner")
-    )
+    dimensions = {
+        "start_date_key": start, "end_date_key": end, "cost_key": costs,
+        "disaster_key": disaster, "location_key": location, "summary_key": summary,
+    }
+    joined = join_members(mart.fact.select("event_key", *dimensions, *S.MEASURE_COLUMNS), dimensions)
     return joined.select(
         "event_key", *S.MEASURE_COLUMNS, *S.COST_COLUMNS,
         *[f"start_{c}" for c in DATE_PARTS], *[f"end_{c}" for c in DATE_PARTS],

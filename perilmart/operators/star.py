@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ DIMENSION_KEYS = {
     "summary": ("summary_key", "summary_key"),
     "costs": ("cost_key", "costs_key"),
 }
+#: Facts of one key that go to one task of a join whose rows are wide.
+KEY_ROWS = 100_000
 
 
 def date_role(mart: Mart, role: str, columns: Sequence[str] = ("year",), prefix: str | None = None) -> DataFrame:
@@ -44,6 +47,28 @@ def date_role(mart: Mart, role: str, columns: Sequence[str] = ("year",), prefix:
     )
 
 
+def join_members(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Inner-join ``facts`` to dimensions that carry the fact column they are named by.
+
+    One member can hold half of all facts. The facts of such a key are dealt over
+    several parts by their ``event_key``, and the member is copied to each, so no
+    task gets more than its share. The counts that this rests on are estimates:
+    they decide where a fact is joined, not with what.
+    """
+    counts = facts.agg(*(F.expr(f"approx_top_k({key}, 1000, 10000)").alias(key) for key in dimensions)).first()
+    for key, members in dimensions.items():
+        parts = {r["item"]: -(-r["count"] // KEY_ROWS) for r in counts[key] or [] if r["item"] is not None and r["count"] > KEY_ROWS}
+        if not parts:
+            facts = facts.join(members, key, "inner")
+            continue
+        table = pa.table({key: list(parts), "_parts": list(parts.values())}, pa.schema([(key, pa.int64()), ("_parts", pa.int64())]))
+        common, n = F.broadcast(facts.sparkSession.createDataFrame(table)), F.coalesce("_parts", F.lit(1))
+        dealt = facts.join(common, key, "left").withColumn("_part", F.pmod(F.xxhash64("event_key"), n)).drop("_parts")
+        copies = members.join(common, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), n - 1))).drop("_parts")
+        facts = dealt.join(copies, [key, "_part"], "inner").drop("_part")
+    return facts
+
+
 def star(
     mart: Mart,
     fact_columns: Iterable[str] = (),

@@ -255,6 +255,16 @@ def test_leads_shrink_by_no_more_than_the_reach_of_a_move():
     assert kprototypes.reach(cx, codes, cx[:5], codes[:5]) == np.inf
 
 
+@pytest.mark.parametrize("job", [reports.denormalize_events, reports.feature_table_job])
+def test_facts_of_a_common_member_are_joined_in_several_parts(spark, sf001, monkeypatch, job):
+    columns = job(spark, sf001).columns
+    plain = sorted(map(repr, job(spark, sf001).collect()))
+    monkeypatch.setattr("perilmart.operators.star.KEY_ROWS", 100)
+    dealt = job(spark, sf001)
+    assert "_part" in dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert dealt.columns == columns and sorted(map(repr, dealt.collect())) == plain
+
+
 def test_texts_of_one_row_are_one_line_of_a_cluster():
     counts = kprototypes._Counts(2, 100, 1_000_000, np.zeros(2, "int64"))
     own = np.arange(100, 50_100)
