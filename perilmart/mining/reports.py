@@ -135,17 +135,18 @@ def centroid_frame(spark: SparkSession, run: ClusteringRun) -> DataFrame:
 def cluster_profile_frame(run: ClusteringRun) -> DataFrame:
     """Per cluster and overall (``all``): rows, means of the imputed numerics in
     original units and modes of the nominals (ties to the smallest)."""
-    assigned = run.members().withColumn("cluster", F.col("cluster").cast("string"))
-    both = assigned.unionByName(assigned.withColumn("cluster", F.lit("all")))
-    parts = [F.struct(F.lit(n).alias("a"), F.lit(None).cast("string").alias("s"), F.col(ORIGINAL + n).alias("d")) for n in NUMERIC]
-    parts += [F.struct(F.lit(n).alias("a"), F.col(n).alias("s"), F.lit(None).cast("double").alias("d")) for n in NOMINAL]
-    long = both.select("cluster", F.inline(F.array(*parts)))
-    counted = long.groupBy("cluster", "a", "s").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"), F.count("d").alias("cd")
-    )
-    per_attr = counted.groupBy("cluster", "a").agg(
+    members = run.members()
+    values = F.array(*(F.struct(F.lit(n).alias("a"), F.col(n).alias("s")) for n in NOMINAL))
+    totals = [F.struct(F.lit(n).alias("a"), F.sum(ORIGINAL + n).alias("sd"), F.count(ORIGINAL + n).alias("cd")) for n in NUMERIC]
+    # Rows are summed up and counted once by cluster; all data are the clusters together.
+    sums = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.array(*totals).alias("totals"))
+    nominal = members.select("cluster", F.inline(values)).groupBy("cluster", "a", "s").agg(F.count(F.lit(1)).alias("n"))
+    counted = sums.select("cluster", "n", F.inline("totals")).unionByName(nominal, allowMissingColumns=True)
+    name = F.explode(F.array(F.col("cluster").cast("string"), F.lit("all"))).alias("cluster")
+    both = counted.select(name, "a", "s", "n", "sd", "cd").groupBy("cluster", "a", "s").agg(*(F.sum(c).alias(c) for c in ("n", "sd", "cd")))
+    per_attr = both.groupBy("cluster", "a").agg(
         (F.sum("n")).alias("rows"),
-        (F.sum("sd") / F.sum("cd")).alias("mean"),
+        (F.try_divide(F.sum("sd"), F.sum("cd"))).alias("mean"),
         F.min_by("s", F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("s")))).alias("mode"),
     )
     wide = per_attr.groupBy("cluster").agg(

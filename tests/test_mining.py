@@ -103,6 +103,23 @@ def test_clustering_laws(spark, sf001):
     assert sum(p["rows"] for p in profile if p["cluster"] != "all") == total
 
 
+def test_profile_reads_numerics_once_for_clusters_and_all_data(spark, sf001):
+    run = reports.clustering_run(spark, sf001)
+    profile = reports.cluster_profile_frame(run)
+    members = run.members().toPandas()
+    for row in profile.collect():
+        part = members if row["cluster"] == "all" else members[members["cluster"] == int(row["cluster"])]
+        assert row["rows"] == len(part)
+        for n in NUMERIC:
+            assert row[n] == pytest.approx(part[f"orig_{n}"].mean())
+        for n in NOMINAL:
+            counts = part[n].value_counts()
+            assert row[n] == (min(counts[counts == counts.max()].index) if len(counts) else None)
+    # Only nominals are laid out one value a line.
+    lines = [line for line in profile._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate inline" in line and "orig_" in line]
+    assert not lines
+
+
 def test_seeds_do_not_depend_on_partitioning(spark, sf001):
     rows = mining_rows(feature_table(load_mart(spark, sf001)))
 
