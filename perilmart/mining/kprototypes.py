@@ -39,6 +39,8 @@ _HELD = 2_000_000
 _DENSE, _FEW = 5_000, 100_000
 #: Rounds over fewer rows than this are short, so no rows are set apart from them.
 _MANY = 1_000_000
+#: Rows drawn for each seed wanted.
+_DRAWN = 20
 
 
 @dataclass
@@ -427,14 +429,29 @@ class _Rounds:
 
 
 def seed_rows(prepared: DataFrame, k: int, seed: int, nominal: tuple[str, ...]) -> DataFrame:
-    """k distinct attribute tuples picked pseudo-randomly but reproducibly by
-    ``seed``: distinct tuples are hashed with the seed and the k smallest
-    hashes win (a bounded top-k, no global sort)."""
+    """k distinct attribute tuples picked pseudo-randomly but reproducibly by ``seed``.
+
+    Each tuple stands for its row with the smallest key. Rows are hashed with the
+    seed, and the tuples whose rows have the k smallest hashes win. So a few rows
+    with small hashes hold them all, unless most are copies of rows with smaller
+    keys; only the tuples of those few are looked up among all rows.
+    """
     attrs = [*NUMERIC, *nominal]
-    distinct = prepared.groupBy(*attrs).agg(F.min("event_key").alias("_first"))
-    ranked = distinct.withColumn("_h", F.xxhash64(F.lit(seed), "_first", *attrs))
-    picked = ranked.orderBy("_h", "_first").limit(k)
-    return picked.select(*attrs, "_h", "_first")
+    tuple_hash = F.xxhash64(*attrs)
+    drawn = prepared.select(F.xxhash64(F.lit(seed), "event_key", *attrs).alias("_h"), tuple_hash.alias("_tuple")).orderBy("_h").limit(_DRAWN * k).collect()
+    own = prepared.sparkSession.createDataFrame(pa.table({"_tuple": pa.array({r["_tuple"] for r in drawn}, pa.int64())}))
+    near = prepared.withColumn("_tuple", tuple_hash).join(F.broadcast(own), "_tuple", "left_semi")
+    ranked = _ranked(near, seed, attrs)
+    if len(drawn) == _DRAWN * k:
+        ranked = written(ranked.filter(F.col("_h") < drawn[-1]["_h"]), "seed-rows")
+        if ranked.count() < k:
+            ranked = _ranked(prepared, seed, attrs)
+    return ranked.orderBy("_h", "_first").limit(k)
+
+
+def _ranked(rows: DataFrame, seed: int, attrs: list[str]) -> DataFrame:
+    distinct = rows.groupBy(*attrs).agg(F.min("event_key").alias("_first"))
+    return distinct.select(*attrs, F.xxhash64(F.lit(seed), "_first", *attrs).alias("_h"), "_first")
 
 
 def seed_centroids(prepared: DataFrame, k: int, seed: int, nominal: tuple[str, ...]) -> list[Centroid]:

@@ -244,9 +244,7 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_centroids_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = mining_rows(feature_table(load_mart(spark, root)))
-    prep = learn_preparation(rows)
-    prepared = prep.scale(prep.impute(rows))
+    _, prepared, _ = prepare_rows(load_mart(spark, root))
     picked = seed_rows(prepared, 22, 10, tuple(NOMINAL))
     return picked.select(
         (F.row_number().over(Window.orderBy("_h", "_first")) - 1)

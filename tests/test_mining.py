@@ -297,3 +297,15 @@ def test_nearest_by_products_equals_nearest_by_differences():
     cx[6], codes[6] = cx[2], codes[2]
     labels = np.where(own < 0, None, own.astype(object))
     assert (kprototypes.nearest_coded(x, own, cx, codes) == nearest(x, labels, cx, labels[[0, 1, 2, 3, 4, 5, 2, 7, 8]])[0]).all()
+
+
+def test_seeds_are_the_distinct_rows_with_the_smallest_hashes_also_among_many_copies(spark):
+    attrs = [*NUMERIC, *NOMINAL]
+    for n, different in ((3_000, 3_000), (3_000, 4), (5, 5)):
+        value = F.col("id") % different
+        rows = spark.range(n).select(F.col("id").alias("event_key"), *(value.cast("double").alias(c) for c in NUMERIC), *(value.cast("string").alias(c) for c in NOMINAL))
+        first = F.min("event_key").alias("first")
+        all_ranked = rows.groupBy(*attrs).agg(first).select("first", F.xxhash64(F.lit(10), "first", *attrs).alias("hash")).collect()
+        wanted = [r["first"] for r in sorted(all_ranked, key=lambda r: r["hash"])[:6]]
+        picked = kprototypes.seed_rows(rows, 6, 10, tuple(NOMINAL)).collect()
+        assert [r["_first"] for r in sorted(picked, key=lambda r: r["_h"])] == wanted
