@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ _FINGERPRINT_MOD = 1_000_003
 _SLICE = 5_000
 #: Rows that a task sums up before it hands lines on.
 _HELD = 2_000_000
-#: Nominals of at most so many values are counted in an array, and coded by a broadcast table.
+#: Nominals of at most so many values are counted in an array, and looked up by each task in a list of its own.
 _DENSE, _FEW = 5_000, 100_000
 #: Rounds over fewer rows than this are short, so no rows are set apart from them.
 _MANY = 1_000_000
@@ -144,25 +145,32 @@ def nearest_coded(x: np.ndarray, own: np.ndarray, cx: np.ndarray, codes: np.ndar
     return best
 
 
+def _places(column: pa.Array, values: pa.Array) -> np.ndarray:
+    """Where in ``values`` each text of ``column`` is, -1 for null and for others."""
+    return pc.index_in(column, value_set=values.cast(column.type)).fill_null(-1).to_numpy(zero_copy_only=False)
+
+
 def assign(rows: DataFrame, centroids: list[Centroid], nominal: tuple[str, ...]) -> DataFrame:
-    """Add ``cluster`` and ``distance`` with a vectorised (Arrow-batched)
-    pandas UDF: each batch computes its n-by-k distance matrix in numpy. The
-    k centroids travel with the function; rows never leave their partition."""
+    """Add ``cluster`` and ``distance`` with a vectorised Arrow UDF: each batch
+    computes its n-by-k distance matrix in numpy. The k centroids travel with
+    the function; rows never leave their partition."""
     cx, clabels = _centroid_arrays(centroids, nominal)
     n_numeric = len(NUMERIC)
-    known = [pd.Index(pd.unique(column[pd.notna(column)])) for column in clabels.T] if nominal else []
+    known = [pa.array(sorted({v for v in column if v is not None}), pa.string()) for column in clabels.T] if nominal else []
     # A text that no centroid has differs from all of them, as a null does: -1.
-    codes = np.array([index.get_indexer(column) for index, column in zip(known, clabels.T)], "int64").reshape(len(nominal), -1).T
-
-    @F.pandas_udf("struct<cluster:int,distance:double>")
-    def nearest_udf(*cols: pd.Series) -> pd.DataFrame:
-        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols[:n_numeric]])
-        own = np.array([index.get_indexer(c) for index, c in zip(known, cols[n_numeric:])], "int64").reshape(len(known), -1).T
-        own = own if known else np.empty((len(x), 0), "int64")
+    codes = np.array([_places(pa.array(column, pa.string()), values) for values, column in zip(known, clabels.T)], "int64").reshape(len(nominal), -1).T
+
+    @F.arrow_udf("struct<cluster:int,distance:double>")
+    def nearest_udf(*cols: pa.Array) -> pa.Array:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in cols[:n_numeric]])
+        own = np.empty((len(x), len(known)), "int64")
+        for j, values in enumerate(known):
+            own[:, j] = _places(cols[n_numeric + j], values)
         best = nearest_coded(x, own, cx, codes)
         to, gone = cx[best], np.isnan(x)
         apart = np.where(gone | np.isnan(to), gone != np.isnan(to), (x - to) ** 2).sum(axis=1)
-        return pd.DataFrame({"cluster": best.astype("int32"), "distance": apart + ((own != codes[best]) | (own < 0)).sum(axis=1)})
+        apart = apart + ((own != codes[best]) | (own < 0)).sum(axis=1)
+        return pa.StructArray.from_arrays([pa.array(best.astype("int32")), pa.array(apart)], ["cluster", "distance"])
 
     out = nearest_udf(*[F.col(c) for c in (*NUMERIC, *nominal)])
     return rows.withColumn("_nearest", out).select(
@@ -175,18 +183,37 @@ def _packed(m: int) -> np.dtype:
     return np.dtype([("x", "<f8", len(NUMERIC)), ("mark", "<i8"), ("own", "<i8", m), ("common", "u1", m)])
 
 
-def _pack(m: int):
-    """Writes each row as one run of bytes, which a round hands over as it is."""
+def _marks(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A hash of each row's key, numerics and codes."""
+    mark = keys.astype("uint64")
+    for column in (*rows["x"].T.view("uint64"), *rows["own"].T.view("uint64")):
+        mark = (mark ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        mark ^= mark >> np.uint64(32)
+    return (mark % np.uint64(_FINGERPRINT_MOD)).astype("int64")
+
+
+def _pack(m: int, listed: dict[int, tuple[int, pa.Array, np.ndarray]]):
+    """Writes each row as one run of bytes, which a round hands over as it is.
+
+    ``listed`` has the first code, the values in order, and how common each is,
+    of the nominals that come as texts. The others come as codes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.zeros(batch.num_rows, _packed(m))
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            rows["mark"] = columns[0]
-            for j in range(len(NUMERIC)):
-                rows["x"][:, j] = columns[1 + j]
+            for j, c in enumerate(NUMERIC):
+                rows["x"][:, j] = batch.column(c).to_numpy(zero_copy_only=False)
             for j in range(m):
-                rows["own"][:, j], rows["common"][:, j] = columns[1 + len(NUMERIC) + 2 * j], columns[2 + len(NUMERIC) + 2 * j]
+                if j in listed:
+                    first, values, common = listed[j]
+                    place = _places(batch.column(f"value_{j}"), values)
+                    rows["own"][:, j] = np.where(place < 0, -1, place + first)
+                    # The last entry is that of nulls.
+                    rows["common"][:, j] = common[place]
+                else:
+                    rows["own"][:, j], rows["common"][:, j] = (batch.column(f"{x}_{j}").to_numpy() for x in ("code", "common"))
+            rows["mark"] = _marks(rows, batch.column("key").to_numpy())
             size = pa.binary(_packed(m).itemsize)
             yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(size, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())], ["row"])
 
@@ -212,13 +239,19 @@ def code_rows(prepared: DataFrame, nominal: tuple[str, ...]) -> tuple[DataFrame,
     spans = np.zeros((len(nominal), 2), "int64")
     for r in dictionary.groupBy("attribute").agg(F.min("code").alias("first"), F.count("*").alias("n")).collect():
         spans[r["attribute"]] = r["first"], r["n"]
-    mark = F.pmod(F.xxhash64("event_key", *NUMERIC, *nominal), F.lit(_FINGERPRINT_MOD)).alias("mark")
-    rows = prepared.select(mark, *NUMERIC, *nominal)
-    for i, c in sorted(enumerate(nominal), key=lambda x: -spans[x[0], 1]):
-        codes = dictionary.filter(F.col("attribute") == i).select(F.col("value").alias(c), F.col("code").alias(f"code_{i}"), F.col("common").alias(f"common_{i}"))
-        rows = rows.join(F.broadcast(codes) if spans[i, 1] <= _FEW else codes, c, "left").drop(c)
-    coded = [F.coalesce(f"{kind}_{i}", F.lit(none)).alias(f"{kind}_{i}") for i in range(len(nominal)) for kind, none in (("code", -1), ("common", 0))]
-    return written(rows.select("mark", *NUMERIC, *coded).mapInArrow(_pack(len(nominal)), "row binary"), "coded-rows"), dictionary, spans
+    few = [i for i in range(len(nominal)) if spans[i, 1] <= _FEW]
+    listed = {}
+    for i in few:
+        known = dictionary.filter(F.col("attribute") == i).select("code", "value", "common").toArrow().sort_by("code")
+        listed[i] = int(spans[i, 0]), known["value"].combine_chunks(), np.append(known["common"].to_numpy(), 0).astype("uint8")
+    texts = [F.col(nominal[i]).alias(f"value_{i}") for i in few]
+    many = [i for i in range(len(nominal)) if i not in listed]
+    rows = prepared.select(F.xxhash64("event_key").alias("key"), *NUMERIC, *texts, *(nominal[i] for i in many))
+    for i in sorted(many, key=lambda i: -spans[i, 1]):
+        codes = dictionary.filter(F.col("attribute") == i).select(F.col("value").alias(nominal[i]), F.col("code").alias(f"code_{i}"), F.col("common").alias(f"common_{i}"))
+        rows = rows.join(codes, nominal[i], "left").drop(nominal[i])
+    rows = rows.fillna({f"{kind}_{i}": none for i in many for kind, none in (("code", -1), ("common", 0))}) if many else rows
+    return written(rows.mapInArrow(_pack(len(nominal), listed), "row binary"), "coded-rows"), dictionary, spans
 
 
 class _Counts:

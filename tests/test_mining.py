@@ -309,3 +309,26 @@ def test_seeds_are_the_distinct_rows_with_the_smallest_hashes_also_among_many_co
         wanted = [r["first"] for r in sorted(all_ranked, key=lambda r: r["hash"])[:6]]
         picked = kprototypes.seed_rows(rows, 6, 10, tuple(NOMINAL)).collect()
         assert [r["_first"] for r in sorted(picked, key=lambda r: r["_h"])] == wanted
+
+
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_rows_are_coded_by_lists_of_few_values_and_by_joins_with_many(spark, monkeypatch, few):
+    monkeypatch.setattr(kprototypes, "_FEW", few)
+    texts = [("b", None), ("a", "é"), (None, "it's"), ("b", "é"), ("b", "")]
+    schema = ", ".join(["event_key long", *(f"{n} double" for n in NUMERIC), "city string", "province string"])
+    prepared = spark.createDataFrame([(None if i == 4 else i, *[i / 4] * len(NUMERIC), *t) for i, t in enumerate(texts)], schema)
+    joined, join = [], type(prepared).join
+
+    def watched(rows, other, *how):
+        joined.append(NUMERIC[0] in rows.columns)
+        return join(rows, other, *how)
+
+    monkeypatch.setattr(type(prepared), "join", watched)
+    coded, dictionary, _ = kprototypes.code_rows(prepared, ("city", "province"))
+    assert any(joined) == (few == 0)
+    values = {r["code"]: (r["attribute"], r["value"]) for r in dictionary.collect()}
+    rows = np.concatenate([kprototypes._unpack(c, 2) for c in coded.toArrow()["row"].cast("binary").chunks])
+    found = {float(r["x"][0]): tuple(values.get(int(c), (j, None)) for j, c in enumerate(r["own"])) for r in rows}
+    assert found == {i / 4: ((0, city), (1, province)) for i, (city, province) in enumerate(texts)}
+    assert sorted(rows["common"].tolist()) == sorted([[1, 0], [0, 1], [0, 0], [1, 1], [1, 0]])
+    assert len(set(rows["mark"].tolist())) == len(texts)
